@@ -10,14 +10,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.functions import capitalize, normalized_names, parse_iso_date
 from martforge.functions import content_hash as record_hash
-from martforge.plans import bronze, gold, registration, reports
+from martforge.operators import sketches
+from martforge.operators.sequence import global_row_number
+from martforge.plans import analytics, bronze, gold, registration, reports
+from martforge.plans.custom import TableDefinition
+from martforge.plans.refresh import Refresh, next_run_id
 from martforge.plans.current import current_customers as pick_current_customers
 from martforge.plans.lake import Lake
-from martforge.schemas import CUSTOMER_FIELDS
+from martforge.schemas import CUSTOMER_FIELDS, SALE_FIELDS, SALE_RECORD
+from martforge.session import scratch_dir
+from martforge.sinks.audit import AuditLog
+from martforge.sinks.export import export_csv
+from martforge.sinks.store import TableStore
 from martforge.sources.feeds import Feeds
+from martforge.sources.lists import read_customer_list
+
+# Newest first, as the order form lists sales: date text descending with
+# missing dates first, then sale id descending.
+NEWEST_FIRST = [F.col("sale_date").desc_nulls_first(), F.col("sale_id").desc_nulls_first()]
+
+SALES_WITH_REQUEST = T.StructType([*SALE_RECORD.fields,
+                                   T.StructField("request_id", T.LongType())])
 
 # ---------------------------------------------------------------- bronze
 
@@ -288,3 +305,167 @@ def request_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     registered = registration.register_sales(feeds.sale_requests, feeds.customer_list,
                                              feeds.price_list, feeds.sale_records)
     return registration.request_rejection_rates(registered, feeds.sale_requests)
+
+
+def register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate and register every sale request; append accepted sales.
+
+    Accepted sales go to the ``sales`` table of a fresh store (created empty
+    with its schema on first use), each with the request id that produced it.
+    """
+    feeds = Feeds(spark, data_dir)
+    store = TableStore(spark, scratch_dir(spark, "register"))
+    registered = registration.register_sales(feeds.sale_requests, feeds.customer_list,
+                                             feeds.price_list, feeds.sale_records)
+    result = store.replace("registrations", registered)
+    store.create_append_table_if_absent("sales", SALES_WITH_REQUEST)
+    store.append("sales", registration.new_sales_rows(result))
+    return result
+
+
+def sales_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sales row numbered newest first (null dates first)."""
+    sales = Feeds(spark, data_dir).sale_records
+    numbered = global_row_number(sales, NEWEST_FIRST, "position")
+    return numbered.select("position", "sale_id", "customer_id", "product_id", "quantity",
+                           "price", "sale_date")
+
+
+def export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the sales table newest first to one CSV file; return it read back."""
+    sales = Feeds(spark, data_dir).sale_records.select(*SALE_FIELDS)
+    folder = scratch_dir(spark, "export")
+    path = export_csv(sales, NEWEST_FIRST, folder, "sales.csv")
+    text = T.StructType([T.StructField(c, T.StringType()) for c in SALE_FIELDS])
+    return spark.read.schema(text).options(header=True, multiLine=True, escape='"').csv(path)
+
+
+def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the sales table on first use, append the sales, create again."""
+    store = TableStore(spark, scratch_dir(spark, "create"))
+    store.create_append_table_if_absent("sales", SALE_RECORD)
+    store.create_append_table_if_absent("sales", SALE_RECORD)
+    store.append("sales", Feeds(spark, data_dir).sale_records.select(*SALE_FIELDS))
+    return store.create_append_table_if_absent("sales", SALE_RECORD)
+
+
+def missing_source_as_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the customer list from a path that does not exist: an empty table."""
+    missing = f"{scratch_dir(spark, 'missing')}/customer.csv"
+    return read_customer_list(spark, missing)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh bronze, silver and gold of a fresh store; return its audit rows."""
+    store = TableStore(spark, scratch_dir(spark, "refresh"))
+    rows = Refresh(Lake(spark, data_dir), store, next_run_id(store)).run()
+    return spark.createDataFrame([(r["step"], r["status"], r["message"]) for r in rows],
+                                 "step string, status string, message string")
+
+
+def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the full refresh twice into one store; return the audit table."""
+    store = TableStore(spark, scratch_dir(spark, "audit"))
+    for _ in range(2):
+        Refresh(Lake(spark, data_dir), store, next_run_id(store)).run()
+    return AuditLog(store).table()
+
+
+def custom_table_transform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user-defined table over the layers: net units per category and month.
+
+    Defined with ``TableDefinition`` (a function of the layer tables, a write
+    mode and a key) and written by a refresh of a fresh store.
+    """
+    lake = Lake(spark, data_dir)
+    store = TableStore(spark, scratch_dir(spark, "custom"))
+    definition = TableDefinition(
+        name="gold/category_month_units", mode="merge_key", key=["category", "month"],
+        build=lambda t: reports.sales_by_category_month(t["gold_sales"]).select(
+            "category", "month", "units"))
+    return definition.write(store, {"gold_sales": lake.gold_sales})
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def late_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales inserted after a later-dated sale, with how late they are."""
+    return analytics.late_sales_backfill(Feeds(spark, data_dir).sale_records)
+
+
+def sku_stock_runout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of cover per SKU at the recent sales rate."""
+    lake = Lake(spark, data_dir)
+    return analytics.sku_stock_runout(lake.gold_stock_totals, lake.silver_sales,
+                                      lake.product_dimension)
+
+
+def product_pairs_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together by one customer on one day."""
+    return analytics.product_pairs_same_day(Lake(spark, data_dir).gold_sales)
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked through shared e-mail addresses."""
+    return analytics.customer_identity_groups(Feeds(spark, data_dir).customer_pulls)
+
+
+def weekly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's units per product with weeks of stock cover."""
+    lake = Lake(spark, data_dir)
+    return analytics.weekly_demand_forecast(lake.silver_sales, lake.product_dimension,
+                                            lake.gold_stock_totals)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers clustered by recency, frequency and spend."""
+    return analytics.customer_segments(Lake(spark, data_dir).gold_sales)
+
+
+def heavy_hitter_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with at least 1% of all sale rows, from a one-pass summary."""
+    sales = Feeds(spark, data_dir).sale_records
+    return sketches.heavy_hitters(sales, "customer_id", 0.01)
+
+
+def approx_daily_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct buying customers per Berlin day from mergeable HLL sketches."""
+    sales = Feeds(spark, data_dir).sale_records.where(
+        F.col("sale_date").isNotNull() & F.col("customer_id").isNotNull())
+    daily = daily_customer_sketches(sales)
+    return daily.select("day", F.hll_sketch_estimate("sketch").alias("customers"), "sales")
+
+
+def daily_customer_sketches(sales: DataFrame) -> DataFrame:
+    """Per day: an HLL sketch of customer ids and the exact row count.
+
+    Sketches of several days (or parts of a day) combine with
+    ``hll_union_agg`` into the distinct count of their union.
+    """
+    return sales.groupBy(F.to_date(F.substring("sale_date", 1, 10)).alias("day")).agg(
+        sketches.hll_distinct("customer_id").alias("sketch"), F.count(F.lit(1)).alias("sales"))
+
+
+def approx_distinct_customers_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers per product over the enriched sales."""
+    gold_rows = Lake(spark, data_dir).gold_sales
+    return gold_rows.groupBy("product_id").agg(
+        F.hll_sketch_estimate(sketches.hll_distinct("customer_id")).alias("buyers"),
+        F.count(F.lit(1)).alias("sales"))
+
+
+QUANTILES = [0.25, 0.5, 0.75, 0.95, 0.99]
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and tail percentiles of line amounts per category."""
+    rows = Lake(spark, data_dir).gold_sales.where(
+        F.col("amount").isNotNull() & F.col("category").isNotNull())
+    per = rows.groupBy("category").agg(
+        F.percentile_approx("amount", QUANTILES, 10000).alias("__v"),
+        F.count(F.lit(1)).alias("rows"))
+    qs = F.array(*[F.lit(q) for q in QUANTILES])
+    return per.select("category", "rows", F.posexplode(qs).alias("__i", "q")).join(
+        per.select("category", "__v"), "category").select(
+        "category", "q", F.element_at("__v", F.col("__i") + 1).alias("value"), "rows")

@@ -1,8 +1,10 @@
 """Joins against dimension-sized tables with a measured broadcast decision.
 
-A side is broadcast only after one aggregate pass has measured the bytes it
-would ship; otherwise the join stays a shuffle join (adaptive execution then
-splits skewed partitions of the large side).
+A side is broadcast only after an aggregate pass has measured the bytes it
+would ship (or the bytes of a table known to be at least as large, such as
+the raw feed it is derived from); otherwise the join stays a shuffle join,
+whose skewed partitions adaptive execution splits. Several tables are
+measured in one job.
 """
 
 from __future__ import annotations
@@ -14,39 +16,66 @@ from pyspark.sql import types as T
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _FIXED_WIDTH = 8
+# Headroom when a raw table stands in for a cleaned one derived from it:
+# case mapping can change a character's byte length.
+_DERIVED_SLACK = 1.25
 
 
-def _threshold(df: DataFrame) -> int:
+def broadcast_limit(df: DataFrame) -> int:
+    """The larger of the session's broadcast threshold and 64 MiB."""
     configured = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
     try:
-        value = int(str(configured).lower().replace("b", "")) if configured else -1
+        value = int(str(configured).lower().rstrip("b")) if configured else -1
     except ValueError:
         value = -1
-    return max(value, DEFAULT_BROADCAST_LIMIT) if value >= 0 else DEFAULT_BROADCAST_LIMIT
+    return max(value, DEFAULT_BROADCAST_LIMIT)
 
 
-def payload_bytes(df: DataFrame) -> int:
-    """Measured bytes of ``df``'s rows: 8 per value plus the text/binary lengths."""
-    width = F.lit(_FIXED_WIDTH * max(1, len(df.columns)))
+def _row_bytes(df: DataFrame):
+    width = F.lit(_FIXED_WIDTH * max(1, len(df.columns))).cast("long")
     for field in df.schema.fields:
+        col = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            width = width + F.coalesce(F.octet_length(F.col(f"`{field.name}`")), F.lit(0))
+            width = width + F.coalesce(F.octet_length(col), F.lit(0))
         elif not isinstance(field.dataType, (T.NumericType, T.BooleanType, T.DateType,
                                              T.TimestampType, T.TimestampNTZType)):
-            width = width + F.coalesce(F.octet_length(F.to_json(F.struct(
-                F.col(f"`{field.name}`")))), F.lit(0))
-    row = df.agg(F.sum(width.cast("long")).alias("bytes")).first()
-    return int(row["bytes"] or 0)
+            width = width + F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0))
+    return width
 
 
-def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when its measured size is within ``limit``; else ``df``.
+def payload_bytes(*dfs: DataFrame) -> list[int]:
+    """Measured row bytes (8 per value plus text lengths) of each table, one job."""
+    parts = [df.agg(F.sum(_row_bytes(df)).alias("bytes")).select(F.lit(i).alias("i"), "bytes")
+             for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    sizes = {r["i"]: int(r["bytes"] or 0) for r in union.collect()}
+    return [sizes.get(i, 0) for i in range(len(dfs))]
 
-    The limit defaults to the larger of the session's broadcast threshold and
-    64 MiB. A table above it is returned unchanged, and Spark plans a shuffle
-    join for it.
+
+def broadcast_within_limit(tables: list[DataFrame], bounds: list[DataFrame | None] | None = None,
+                           limit: int | None = None) -> list[DataFrame]:
+    """Return each table broadcast-hinted when its measured size fits ``limit``.
+
+    ``bounds[i]``, when given, is a table whose size bounds ``tables[i]``'s
+    (the raw rows it is cleaned from); measuring it avoids computing the
+    derived table twice. Tables over the limit come back unchanged.
     """
-    limit = _threshold(df) if limit is None else limit
-    if payload_bytes(df) <= limit:
-        return F.broadcast(df)
-    return df
+    if not tables:
+        return []
+    bounds = bounds or [None] * len(tables)
+    measured = [b if b is not None else t for t, b in zip(tables, bounds)]
+    sizes = payload_bytes(*measured)
+    limit = broadcast_limit(tables[0]) if limit is None else limit
+    out = []
+    for table, bound, size in zip(tables, bounds, sizes):
+        estimate = size * _DERIVED_SLACK if bound is not None else size
+        out.append(F.broadcast(table) if estimate <= limit else table)
+    return out
+
+
+def bounded_broadcast(df: DataFrame, limit: int | None = None,
+                      bound: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when its measured size is within ``limit``; else ``df``."""
+    return broadcast_within_limit([df], [bound], limit)[0]

@@ -35,13 +35,14 @@ def _align(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
-                  load_col: str | None = LOAD) -> DataFrame:
+                  load_col: str | None = LOAD, stamps: tuple[str, ...] = ()) -> DataFrame:
     """Merge ``batch`` into ``target`` on the fingerprint ``key``.
 
     Unmatched target rows stay, new fingerprints are added, and a record seen
     again keeps one row stamped with the larger load id. Columns present on
     only one side are kept, null on the other (additive schema change), and
-    a target row keeps its own values for them.
+    a target row keeps its own values for them. ``stamps`` are further
+    columns that, like the load id, keep the larger of the two values.
     """
     batch = collapse_records(batch, key, load_col)
     if target is None:
@@ -53,7 +54,7 @@ def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
     out = []
     for c in columns:
         tc, bc = F.col(f"t.`{c}`"), F.col(f"b.`{c}`")
-        if c == load_col:
+        if c == load_col or c in stamps:
             out.append(F.greatest(tc, bc).alias(c))
         else:
             out.append(F.when(F.col(f"t.{key}").isNotNull(), tc).otherwise(bc).alias(c)

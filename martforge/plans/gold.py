@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import bounded_broadcast
+from martforge.operators.joins import broadcast_within_limit
 from martforge.operators.sequence import global_row_number
 
 GOLD_SALES_COLUMNS = ["sale_id", "customer_id", "customer", "gender", "region", "sku",
@@ -20,11 +20,19 @@ GOLD_SALES_COLUMNS = ["sale_id", "customer_id", "customer", "gender", "region",
                       "model_year", "quantity", "price", "amount", "sale_date", "hash_key"]
 
 
+CUSTOMER_ATTRS = ["customer_id", "customer", "gender", "region"]
+PRODUCT_ATTRS = ["product_id", "sku", "product", "category", "sub_category", "brand",
+                 "model_year"]
+
+
 def gold_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per sale record with known customer and product (inner joins)."""
-    cust = bounded_broadcast(customers.select("customer_id", "customer", "gender", "region"))
-    prod = bounded_broadcast(products.select("product_id", "sku", "product", "category",
-                                             "sub_category", "brand", "model_year"))
+    """One row per sale record with known customer and product (inner joins).
+
+    ``customers`` and ``products`` are the current versions, already hinted
+    for broadcast by the caller when their measured size allows.
+    """
+    cust = customers.select(*CUSTOMER_ATTRS)
+    prod = products.select(*PRODUCT_ATTRS)
     sales = silver_sales.select("sale_id", "customer_id", "product_id", "quantity", "price",
                                 "sale_date", "hash_key")
     joined = sales.join(cust, "customer_id").join(prod, "product_id")
@@ -38,10 +46,10 @@ def orphan_sales(silver_sales: DataFrame, customer_ids: DataFrame,
 
     ``customer_ids`` / ``product_ids`` hold every id any pulled record has.
     """
-    known_c = bounded_broadcast(customer_ids.select("customer_id").distinct()
-                                .withColumn("__c", F.lit(True)))
-    known_p = bounded_broadcast(product_ids.select("product_id").distinct()
-                                .withColumn("__p", F.lit(True)))
+    known_c, known_p = broadcast_within_limit(
+        [customer_ids.select("customer_id").distinct().withColumn("__c", F.lit(True)),
+         product_ids.select("product_id").distinct().withColumn("__p", F.lit(True))],
+        [customer_ids.select("customer_id"), product_ids.select("product_id")])
     tagged = (silver_sales.select("hash_key", "sale_id", "customer_id", "product_id")
               .join(known_c, "customer_id", "left").join(known_p, "product_id", "left"))
     reason = (F.when(F.col("customer_id").isNull(), "null_customer")
@@ -63,8 +71,7 @@ def gold_stock_as_written(silver_sales: DataFrame, products: DataFrame,
     last_sale = (silver_sales.where(F.col("product_id").isNotNull())
                  .groupBy("product_id")
                  .agg(F.max(F.struct("sale_id", "hash_key", "quantity")).alias("s")))
-    prod = bounded_broadcast(products.select("product_id", "sku", "product", "category",
-                                             "brand", "model_year"))
+    prod = products.select("product_id", "sku", "product", "category", "brand", "model_year")
     per_sku = (last_sale.join(prod, "product_id")
                .groupBy("sku")
                .agg(F.max(F.struct(
@@ -86,7 +93,7 @@ def gold_stock_totals(silver_sales: DataFrame, products: DataFrame,
     """Per SKU: current stock over all warehouses minus every unit sold."""
     sold = (silver_sales.where(F.col("product_id").isNotNull()).groupBy("product_id")
             .agg(F.sum("quantity").alias("amount")))
-    prod = bounded_broadcast(products.select("product_id", "sku").where(F.col("sku").isNotNull()))
+    prod = products.select("product_id", "sku").where(F.col("sku").isNotNull())
     per_sku = sold.join(prod, "product_id").groupBy("sku").agg(F.sum("amount").alias("amount"))
     on_hand = stock_levels.groupBy("sku").agg(F.sum("current_stock").alias("current_stock"))
     return per_sku.join(on_hand, "sku").select(

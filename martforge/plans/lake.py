@@ -12,6 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martforge.operators.joins import broadcast_within_limit
 from martforge.plans import bronze, current, gold, silver
 from martforge.sources.feeds import Feeds
 
@@ -70,19 +71,44 @@ class Lake:
     def current_stock(self) -> DataFrame:
         return current.current_stock_per_warehouse(self.silver_stock)
 
+    # dimensions for joins against sales, broadcast when measured small
+    @cached_property
+    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
+        """Current customers and products, hinted for broadcast when they fit.
+
+        One job measures the raw pull columns each is cleaned from; a current
+        version table has at most those rows, so that bounds its size.
+        """
+        cust = self.current_customers.select(*gold.CUSTOMER_ATTRS)
+        prod = self.current_products.select(*gold.PRODUCT_ATTRS)
+        raw_cust = self.feeds.customer_pulls.select(*gold.CUSTOMER_ATTRS)
+        raw_prod = self.feeds.product_pulls.select(
+            *[c if c != "sku" else "sk_u" for c in gold.PRODUCT_ATTRS])
+        c, p = broadcast_within_limit([cust, prod], [raw_cust, raw_prod])
+        return c, p
+
+    @property
+    def customer_dimension(self) -> DataFrame:
+        return self._dimensions[0]
+
+    @property
+    def product_dimension(self) -> DataFrame:
+        return self._dimensions[1]
+
     # gold
     @cached_property
     def gold_sales(self) -> DataFrame:
-        return gold.gold_sales(self.silver_sales, self.current_customers, self.current_products)
+        return gold.gold_sales(self.silver_sales, self.customer_dimension,
+                               self.product_dimension)
 
     @cached_property
     def gold_stock_totals(self) -> DataFrame:
-        return gold.gold_stock_totals(self.silver_sales, self.current_products,
+        return gold.gold_stock_totals(self.silver_sales, self.product_dimension,
                                       self.current_stock)
 
     @cached_property
     def gold_stock_as_written(self) -> DataFrame:
-        return gold.gold_stock_as_written(self.silver_sales, self.current_products,
+        return gold.gold_stock_as_written(self.silver_sales, self.product_dimension,
                                           self.silver_stock)
 
     @cached_property

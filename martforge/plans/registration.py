@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions import local_date, utc_offset_minutes, wall_clock_text
-from martforge.operators.joins import bounded_broadcast
+from martforge.operators.joins import bounded_broadcast, broadcast_within_limit
 from martforge.operators.sequence import global_row_number
 
 STATUS_ACCEPTED = "accepted"
@@ -85,10 +85,11 @@ def validate_requests(requests: DataFrame, customer_list: DataFrame,
     The first failing check wins: ``invalid_quantity``, ``missing_selection``,
     ``customer_not_found``, ``product_not_found``; otherwise ``accepted``.
     """
-    customers = bounded_broadcast(customer_lookup(customer_list)
-                                  .select("customer_name", "customer_id"))
-    products = bounded_broadcast(product_lookup(price_list)
-                                 .select("product_name", "product_id", "price"))
+    customers, products = broadcast_within_limit(
+        [customer_lookup(customer_list).select("customer_name", "customer_id"),
+         product_lookup(price_list).select("product_name", "product_id", "price")],
+        [customer_list.select("customer_name", "customer_id"),
+         price_list.select("product_name", "product_id", "price")])
     resolved = (requests.join(customers, "customer_name", "left")
                 .join(products, "product_name", "left"))
     status = (F.when(F.col("quantity").isNull() | (F.col("quantity") < 1), "invalid_quantity")
@@ -132,7 +133,8 @@ def new_sales_rows(registered: DataFrame) -> DataFrame:
 def quote_sales(requests: DataFrame, price_list: DataFrame) -> DataFrame:
     """Price preview per request whose product resolves; customer ignored."""
     products = bounded_broadcast(product_lookup(price_list)
-                                 .select("product_name", "product_id", "price"))
+                                 .select("product_name", "product_id", "price"),
+                                 bound=price_list.select("product_name", "product_id", "price"))
     quoted = requests.join(products, "product_name")
     total = F.col("price") * F.col("quantity")
     return quoted.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HASH = "hash_key"
 LOAD = "_load_id"
@@ -29,9 +30,35 @@ def collapse_records(df: DataFrame, key: str = HASH, load_col: str | None = LOAD
     return df.groupBy(*group_cols).agg(F.max(load_col).alias(load_col)).select(*df.columns)
 
 
-def _align(df: DataFrame, columns: list[str]) -> DataFrame:
+def _align(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
     have = set(df.columns)
-    return df.select(*[F.col(f"`{c}`") if c in have else F.lit(None).alias(c) for c in columns])
+    out = []
+    for c in columns:
+        col = F.col(f"`{c}`") if c in have else F.lit(None)
+        out.append((col.cast(types[c]) if c in types else col).alias(c))
+    return df.select(*out)
+
+
+def _common_types(target: DataFrame, batch: DataFrame) -> dict[str, str]:
+    """Types to cast to where the two sides disagree.
+
+    Numeric columns widen (an integer column meeting a DOUBLE one becomes
+    DOUBLE); any other disagreement keeps the values as text.
+    """
+    t_types = {f.name: f.dataType for f in target.schema.fields}
+    b_types = {f.name: f.dataType for f in batch.schema.fields}
+    common = {}
+    for name in t_types.keys() & b_types.keys():
+        a, b = t_types[name], b_types[name]
+        if a == b:
+            continue
+        if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
+            integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+            both_int = isinstance(a, integral) and isinstance(b, integral)
+            common[name] = "bigint" if both_int else "double"
+        else:
+            common[name] = "string"
+    return common
 
 
 def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
@@ -48,8 +75,9 @@ def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
     if target is None:
         return batch
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-    t = _align(target, columns).alias("t")
-    b = _align(batch, columns).alias("b")
+    types = _common_types(target, batch)
+    t = _align(target, columns, types).alias("t")
+    b = _align(batch, columns, types).alias("b")
     joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full_outer")
     out = []
     for c in columns:
@@ -71,7 +99,8 @@ def merge_by_key(target: DataFrame | None, batch: DataFrame, keys: list[str]) ->
     if target is None:
         return batch
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-    t = _align(target, columns).withColumn("__side", F.lit(0))
-    b = _align(batch, columns).withColumn("__side", F.lit(1))
+    types = _common_types(target, batch)
+    t = _align(target, columns, types)
+    b = _align(batch, columns, types)
     kept = t.join(b.select(*keys), keys, "left_anti")
-    return kept.unionByName(b).drop("__side").select(*columns)
+    return kept.unionByName(b).select(*columns)

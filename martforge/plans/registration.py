@@ -102,14 +102,16 @@ def validate_requests(requests: DataFrame, customer_list: DataFrame,
 
 
 def register_sales(requests: DataFrame, customer_list: DataFrame, price_list: DataFrame,
-                   sale_records: DataFrame) -> DataFrame:
+                   sale_records: DataFrame | None = None, base: int | None = None) -> DataFrame:
     """One row per request: its status and, when accepted, the new sale.
 
     Accepted requests get ``sale_id`` = current maximum + their rank by
-    ``request_id`` among accepted requests; rejected rows hold nulls.
+    ``request_id`` among accepted requests; rejected rows hold nulls. The
+    current maximum is read from ``sale_records`` unless ``base`` gives it.
     """
     checked = validate_requests(requests, customer_list, price_list)
-    base = max_sale_id(sale_records) or 0
+    if base is None:
+        base = (max_sale_id(sale_records) if sale_records is not None else None) or 0
     accepted = checked.where(F.col("status") == STATUS_ACCEPTED)
     numbered = global_row_number(accepted.select("request_id"), [F.col("request_id").asc()],
                                  "sale_id", start=base + 1)

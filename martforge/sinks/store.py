@@ -79,6 +79,28 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as exactly ``version``, replacing an uncommitted or replayed one.
+
+        Streaming jobs write the state after micro-batch ``b`` as version
+        ``b + 1``, computed from version ``b``; replaying a batch rewrites
+        the same version from the same input, so replays change nothing.
+        """
+        path = self._version_path(name, version)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def read_version(self, name: str, version: int) -> DataFrame | None:
+        """A committed version, or None."""
+        if version not in self.versions(name):
+            return None
+        return self.spark.read.parquet(self._version_path(name, version))
+
+    def read_before(self, name: str, version: int) -> DataFrame | None:
+        """The newest committed version older than ``version``, or None."""
+        older = [v for v in self.versions(name) if v < version]
+        return self.spark.read.parquet(self._version_path(name, older[-1])) if older else None
+
     def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
         """Create the table with ``df``'s rows only if it has no version yet."""
         current = self.read(name)

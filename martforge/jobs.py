@@ -29,9 +29,12 @@ from martforge.sinks.store import TableStore
 from martforge.sources.feeds import Feeds
 from martforge.sources.lists import read_customer_list
 
-# Newest first, as the order form lists sales: date text descending with
-# missing dates first, then sale id descending.
-NEWEST_FIRST = [F.col("sale_date").desc_nulls_first(), F.col("sale_id").desc_nulls_first()]
+
+
+def newest_first():
+    """Sales order of the order form: date text descending with missing dates
+    first, then sale id descending."""
+    return [F.col("sale_date").desc_nulls_first(), F.col("sale_id").desc_nulls_first()]
 
 SALES_WITH_REQUEST = T.StructType([*SALE_RECORD.fields,
                                    T.StructField("request_id", T.LongType())])
@@ -326,7 +329,7 @@ def register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sales row numbered newest first (null dates first)."""
     sales = Feeds(spark, data_dir).sale_records
-    numbered = global_row_number(sales, NEWEST_FIRST, "position")
+    numbered = global_row_number(sales, newest_first(), "position")
     return numbered.select("position", "sale_id", "customer_id", "product_id", "quantity",
                            "price", "sale_date")
 
@@ -335,7 +338,7 @@ def export_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales table newest first to one CSV file; return it read back."""
     sales = Feeds(spark, data_dir).sale_records.select(*SALE_FIELDS)
     folder = scratch_dir(spark, "export")
-    path = export_csv(sales, NEWEST_FIRST, folder, "sales.csv")
+    path = export_csv(sales, newest_first(), folder, "sales.csv")
     text = T.StructType([T.StructField(c, T.StringType()) for c in SALE_FIELDS])
     return spark.read.schema(text).options(header=True, multiLine=True, escape='"').csv(path)
 

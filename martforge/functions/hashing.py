@@ -70,7 +70,8 @@ def python_float_sql(expr: str) -> str:
             f"WHEN {in_range} THEN CASE WHEN endswith({plain}, '.') THEN concat({plain}, '0') "
             f"ELSE {plain} END "
             f"ELSE concat({mantissa}, 'e', CASE WHEN {exponent} < 0 THEN '-' ELSE '+' END, "
-            f"lpad(CAST(abs({exponent}) AS STRING), 2, '0')) END")
+            f"CASE WHEN abs({exponent}) < 10 THEN '0' ELSE '' END, "
+            f"CAST(abs({exponent}) AS STRING)) END")
 
 
 def json_value_sql(expr: str, dtype: T.DataType) -> str:

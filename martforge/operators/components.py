@@ -4,8 +4,8 @@ Implements the alternating Large-Star / Small-Star rounds of Kiveris et al.,
 "Connected Components in MapReduce and Beyond" (SoCC 2014): every round is a
 grouped aggregate and a join over the edge list, no node ever emits pairs of
 its neighbours, and the number of rounds grows with the logarithm of the
-component size. Each round's edges are checkpointed to the shared folder so
-the lineage stays short. The result labels every node with the smallest node
+component size. Each round's edges are written to the shared checkpoint
+folder, so the lineage stays short and each round is computed once. The result labels every node with the smallest node
 id of its component.
 """
 
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.session import checkpoint_root
+from martforge.session import materialize
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -46,10 +46,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 6
     ``edges`` has BIGINT columns ``u`` and ``v``; ``nodes`` lists every node,
     including isolated ones. Returns ``node`` and ``component``.
     """
-    checkpoint_root(edges.sparkSession)
-    current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+    current = materialize(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(),
+                          "cc-edges")
     for _ in range(max_rounds):
-        after = _small_star(_large_star(current)).checkpoint()
+        after = materialize(_small_star(_large_star(current)), "cc-edges")
         # Converged when a round leaves the edge set unchanged.
         changed = after.exceptAll(current).limit(1).count() + \
             current.exceptAll(after).limit(1).count()

@@ -58,3 +58,15 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/martforge-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once to a new folder under the checkpoint root; read it back.
+
+    Cuts the lineage (a lost executor recomputes from the written files, not
+    from the sources) and lets a result that feeds several branches of a plan
+    be computed once.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

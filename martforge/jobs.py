@@ -62,6 +62,16 @@ def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return Lake(spark, data_dir).bronze_sales
 
 
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all four feeds into bronze tables of a fresh store; rows per table.
+
+    Loading the same feeds again leaves every table and count unchanged.
+    """
+    store = TableStore(spark, scratch_dir(spark, "bronze"))
+    counts = Refresh(Lake(spark, data_dir), store, next_run_id(store)).bronze_counts()
+    return spark.createDataFrame(list(counts.items()), "table string, rows bigint")
+
+
 def content_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every raw customer pull row, repeats included."""
     pulls = Feeds(spark, data_dir).customer_pulls

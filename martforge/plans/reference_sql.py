@@ -390,8 +390,15 @@ FROM t LEFT JOIN recent ON recent.sku = t.sku"""
 CREATE_TABLE_IF_ABSENT = """
 SELECT sale_id, customer_id, product_id, quantity, price, sale_date FROM sale_records"""
 
+BRONZE_INGEST = f"""
+SELECT 'customers' AS "table", count(*) AS rows FROM ({BRONZE_CUSTOMERS}) a
+UNION ALL SELECT 'products', count(*) FROM ({BRONZE_PRODUCTS}) b
+UNION ALL SELECT 'stock', count(*) FROM ({BRONZE_STOCK}) c
+UNION ALL SELECT 'sales', count(*) FROM ({BRONZE_SALES}) d"""
+
 # Job name -> reference query.
 BY_JOB = {
+    "bronze_ingest": BRONZE_INGEST,
     "bronze_customers": BRONZE_CUSTOMERS,
     "bronze_products": BRONZE_PRODUCTS,
     "bronze_stock": BRONZE_STOCK,

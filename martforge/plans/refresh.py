@@ -54,16 +54,21 @@ class Refresh:
         self.audit = AuditLog(store)
 
     # stages
-    def bronze(self) -> str:
+    def bronze_counts(self) -> dict[str, int]:
+        """Merge the four feeds into their bronze tables; rows per table after."""
         lake = self.lake
         batches = {"customers": lake.bronze_customers, "products": lake.bronze_products,
                    "stock": lake.bronze_stock,
                    "sales": bronze.bronze_sales(lake.feeds.sale_records, self.run_id)}
-        counts = []
+        counts = {}
         for name, batch in batches.items():
             table = _merge_stamped(self.store, BRONZE[name], _stamp(batch, self.run_id))
-            counts.append(f"{name}={table.count()}")
-        return "bronze rows: " + ", ".join(counts)
+            counts[name] = table.count()
+        return counts
+
+    def bronze(self) -> str:
+        counts = self.bronze_counts()
+        return "bronze rows: " + ", ".join(f"{k}={v}" for k, v in counts.items())
 
     def _bronze_of_run(self, name: str) -> DataFrame:
         table = self.store.read(BRONZE[name])

@@ -179,3 +179,22 @@ def test_layer_plans_have_no_python_udf(spark, small_dir):
 def test_unsold_products_is_an_anti_join(spark, small_dir):
     plan = jobs.gold_unsold_products(spark, small_dir)._jdf.queryExecution().executedPlan()
     assert "LeftAnti" in plan.toString()
+
+
+def test_sql_table_definition_upserts(spark, small_dir):
+    import tempfile
+
+    from martforge.plans.custom import TableDefinition
+    from martforge.sinks.store import TableStore
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="custom-"))
+    gold = jobs.gold_sales(spark, small_dir)
+    definition = TableDefinition.from_sql(
+        "gold/brand_units",
+        "WITH s AS (SELECT brand, quantity FROM {gold_sales}) "
+        "SELECT brand, sum(quantity) AS units FROM s GROUP BY brand",
+        mode="merge_key", key=["brand"])
+    first = definition.write(store, {"gold_sales": gold})
+    second = definition.write(store, {"gold_sales": gold})
+    assert sorted(first.collect()) == sorted(second.collect())
+    assert len(store.versions("gold/brand_units")) == 2

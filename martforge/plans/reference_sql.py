@@ -396,8 +396,67 @@ UNION ALL SELECT 'products', count(*) FROM ({BRONZE_PRODUCTS}) b
 UNION ALL SELECT 'stock', count(*) FROM ({BRONZE_STOCK}) c
 UNION ALL SELECT 'sales', count(*) FROM ({BRONZE_SALES}) d"""
 
+CUSTOMER_HISTORY_VERSIONS = f"""
+WITH v AS (
+  SELECT customer_id, customer, Email, gender, birth_date, region, neighborhood,
+         min(pull_id) AS first_pull, max(pull_id) AS last_pull,
+         arg_min(pulled_at, pull_id) AS first_seen
+  FROM customer_pulls WHERE customer_id IS NOT NULL GROUP BY ALL),
+h AS (SELECT *, {_hash(CUSTOMER)} AS hash_key FROM v)
+SELECT h.customer_id, h.hash_key, {_capitalize('h.region')} AS region, h.Email AS email,
+       first_pull, last_pull, first_seen, coalesce(h.hash_key = c.hash_key, false) AS is_current,
+       count(*) OVER (PARTITION BY h.customer_id) AS versions
+FROM h LEFT JOIN ({CURRENT_CUSTOMERS}) c ON c.customer_id = h.customer_id"""
+
+EXPORT_SALES_CSV = """
+SELECT CAST(sale_id AS VARCHAR) AS sale_id, CAST(customer_id AS VARCHAR) AS customer_id,
+       CAST(product_id AS VARCHAR) AS product_id, CAST(quantity AS VARCHAR) AS quantity,
+       CAST(price AS VARCHAR) AS price, sale_date
+FROM sale_records"""
+
+MISSING_SOURCE_AS_EMPTY = """
+SELECT customer_id, customer_name FROM customer_list WHERE false"""
+
+CUSTOM_TABLE_TRANSFORM = f"""
+SELECT category, month, units FROM ({SALES_BY_CATEGORY_MONTH}) m"""
+
+_BLANK = "'^[ \t\n\x0B\f\r]*$'"
+_FEED_COLUMNS = {
+    "customer_pulls": ["pull_id", "pulled_at", *CUSTOMER],
+    "product_pulls": ["pull_id", "pulled_at", *PRODUCT],
+    "stock_docs": ["scan_id", *STOCK],
+    "sale_records": [*SALE],
+}
+_TEXT_COLUMNS = {n for d in (CUSTOMER, PRODUCT, STOCK, SALE) for n, k in d.items()
+                 if k == "text"}
+
+
+def _quality(source: str, column: str) -> str:
+    col = f'"{column}"'
+    blank = (f"count(*) FILTER (WHERE regexp_matches({col}, {_BLANK}))"
+             if column in _TEXT_COLUMNS else "0")
+    if column == "birth_date":
+        bad = f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({_BIRTH}) IS NULL)"
+    elif column == "last_update_timestamp":
+        bad = f"count(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS TIMESTAMPTZ) IS NULL)"
+    else:
+        bad = "0"
+    return (f"SELECT '{source}' AS source, '{column}' AS \"column\", count(*) AS rows, "
+            f"count(*) - count({col}) AS nulls, CAST({blank} AS BIGINT) AS blanks, "
+            f"count(DISTINCT {col}) AS distinct_values, CAST({bad} AS BIGINT) AS bad "
+            f"FROM {source}")
+
+
+FEED_QUALITY_REPORT = "\nUNION ALL\n".join(
+    _quality(source, column) for source, columns in _FEED_COLUMNS.items() for column in columns)
+
 # Job name -> reference query.
 BY_JOB = {
+    "customer_history_versions": CUSTOMER_HISTORY_VERSIONS,
+    "export_sales_csv": EXPORT_SALES_CSV,
+    "missing_source_as_empty": MISSING_SOURCE_AS_EMPTY,
+    "custom_table_transform": CUSTOM_TABLE_TRANSFORM,
+    "feed_quality_report": FEED_QUALITY_REPORT,
     "bronze_ingest": BRONZE_INGEST,
     "bronze_customers": BRONZE_CUSTOMERS,
     "bronze_products": BRONZE_PRODUCTS,

@@ -120,7 +120,8 @@ def feed_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
             c = F.col(f"`{field.name}`")
             aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
             if field.dataType.typeName() == "string":
-                aggs.append(F.count(F.when(c.rlike(r"^\s*$"), 1)).alias(f"b{i}"))
+                aggs.append(F.count(F.when(c.rlike("^[ \t\n\u000B\f\r]*$"), 1))
+                            .alias(f"b{i}"))
             else:
                 aggs.append(F.lit(0).cast("long").alias(f"b{i}"))
             aggs.append(F.countDistinct(c).alias(f"d{i}"))

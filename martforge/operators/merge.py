@@ -62,7 +62,8 @@ def _common_types(target: DataFrame, batch: DataFrame) -> dict[str, str]:
 
 
 def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
-                  load_col: str | None = LOAD, stamps: tuple[str, ...] = ()) -> DataFrame:
+                  load_col: str | None = LOAD, stamps: tuple[str, ...] = (),
+                  collapsed: bool = False) -> DataFrame:
     """Merge ``batch`` into ``target`` on the fingerprint ``key``.
 
     Unmatched target rows stay, new fingerprints are added, and a record seen
@@ -70,8 +71,11 @@ def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
     only one side are kept, null on the other (additive schema change), and
     a target row keeps its own values for them. ``stamps`` are further
     columns that, like the load id, keep the larger of the two values.
+    ``collapsed`` says the batch already holds one row per key (a bronze or
+    silver table does), which saves an aggregation.
     """
-    batch = collapse_records(batch, key, load_col)
+    if not collapsed:
+        batch = collapse_records(batch, key, load_col)
     if target is None:
         return batch
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))

@@ -37,7 +37,7 @@ def _stamp(df: DataFrame, run_id: int) -> DataFrame:
 def _merge_stamped(store: TableStore, name: str, batch: DataFrame) -> DataFrame:
     """Merge on the fingerprint, keeping the larger load and run stamps."""
     load = LOAD if LOAD in batch.columns else None
-    return store.merge_hash(name, batch, HASH, load, stamps=(RUN,))
+    return store.merge_hash(name, batch, HASH, load, stamps=(RUN,), collapsed=True)
 
 
 class Refresh:
@@ -62,8 +62,8 @@ class Refresh:
                    "sales": bronze.bronze_sales(lake.feeds.sale_records, self.run_id)}
         counts = {}
         for name, batch in batches.items():
-            table = _merge_stamped(self.store, BRONZE[name], _stamp(batch, self.run_id))
-            counts[name] = table.count()
+            _merge_stamped(self.store, BRONZE[name], _stamp(batch, self.run_id))
+            counts[name] = self.store.rows_written[BRONZE[name]]
         return counts
 
     def bronze(self) -> str:
@@ -84,8 +84,8 @@ class Refresh:
         # Sales first: its strict casts are the check most likely to fail,
         # and a failure then leaves every silver table as it was.
         for name, clean in cleaners.items():
-            table = _merge_stamped(self.store, SILVER[name], clean(self._bronze_of_run(name)))
-            counts.append(f"{name}={table.count()}")
+            _merge_stamped(self.store, SILVER[name], clean(self._bronze_of_run(name)))
+            counts.append(f"{name}={self.store.rows_written[SILVER[name]]}")
         return "silver rows: " + ", ".join(counts)
 
     def gold(self) -> str:
@@ -105,11 +105,12 @@ class Refresh:
             stock_mart = gold.gold_stock_totals(s_sales, products,
                                                 current.current_stock_per_warehouse(s_stock))
         unsold = gold.gold_unsold_products(s_prod, s_sales)
-        g_sales = self.store.merge_hash(GOLD["sales"], sales_mart, HASH, None)
-        g_stock = self.store.merge_key(GOLD["stock"], stock_mart, ["sku"])
-        g_unsold = self.store.replace(GOLD["unsold"], unsold)
-        return (f"gold rows: sales={g_sales.count()}, stock={g_stock.count()}, "
-                f"unsold_products={g_unsold.count()}")
+        self.store.merge_hash(GOLD["sales"], sales_mart, HASH, None, collapsed=True)
+        self.store.merge_key(GOLD["stock"], stock_mart, ["sku"])
+        self.store.replace(GOLD["unsold"], unsold)
+        rows = self.store.rows_written
+        return (f"gold rows: sales={rows[GOLD['sales']]}, stock={rows[GOLD['stock']]}, "
+                f"unsold_products={rows[GOLD['unsold']]}")
 
     def run(self) -> list[dict]:
         """Run the stages in order; returns the audit rows this pass appended."""

@@ -8,9 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution splits skewed join
-# partitions and coalesces small shuffle partitions at run time.
+# partitions and coalesces small shuffle partitions at run time. Broadcasts
+# happen only on measured sizes: the jobs hint dimensions they have measured,
+# and adaptive execution converts a join once a shuffle has measured one side
+# below 64 MiB; the plan-time estimate (file sizes) never decides alone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -11,7 +11,10 @@ are plain folders written with ``mode('append')``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.operators.merge import HASH, LOAD, merge_by_hash, merge_by_key
 
@@ -28,6 +31,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.rows_written: dict[str, int] = {}
 
     def _fs(self, path: str):
         p = self._Path(path)
@@ -74,9 +78,16 @@ class TableStore:
         return latest + 1
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the table's new full content (also when empty)."""
+        """Write ``df`` as the table's new full content (also when empty).
+
+        The number of rows written is counted by the write job itself
+        (``observe``) and kept in ``rows_written[name]``.
+        """
         path = self._version_path(name, self._next_version(name))
-        df.write.mode("errorifexists").parquet(path)
+        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        df.observe(observation, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("errorifexists").parquet(path)
+        self.rows_written[name] = int(observation.get["rows"])
         return self.spark.read.parquet(path)
 
     def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
@@ -107,9 +118,11 @@ class TableStore:
         return current if current is not None else self.replace(name, df)
 
     def merge_hash(self, name: str, batch: DataFrame, key: str = HASH,
-                   load_col: str | None = LOAD, stamps: tuple[str, ...] = ()) -> DataFrame:
+                   load_col: str | None = LOAD, stamps: tuple[str, ...] = (),
+                   collapsed: bool = False) -> DataFrame:
         """Merge ``batch`` on its fingerprint; rows are never deleted."""
-        return self.replace(name, merge_by_hash(self.read(name), batch, key, load_col, stamps))
+        return self.replace(name, merge_by_hash(self.read(name), batch, key, load_col, stamps,
+                                                collapsed))
 
     def merge_key(self, name: str, batch: DataFrame, keys: list[str]) -> DataFrame:
         """Upsert ``batch`` on ``keys``; unmatched rows stay."""

@@ -32,6 +32,8 @@ def spark():
     builder = (SparkSession.builder.master("local[8]").appName("martforge-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+               .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "64MB")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
     session = builder.getOrCreate()

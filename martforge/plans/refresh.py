@@ -1,10 +1,12 @@
 """The full refresh: bronze, then silver, then gold, with one audit row per stage.
 
-Bronze merges every feed on record fingerprints and stamps each record seen
-in this run with the run's ``_refresh_id``. Silver cleans only the bronze
-rows of this run and merges them on the bronze fingerprint, so a bad record
-that once failed the silver stage is not retried by later runs once it is no
-longer delivered. Gold rebuilds the marts from silver. A stage is retried up
+Bronze merges every dimension feed on record fingerprints and stamps each
+record seen in this run with the run's ``_refresh_id``; sales, immutable
+records, only add fingerprints bronze lacks. Silver cleans the records this
+run delivered (dimension rows stamped with this run; sales records not yet in
+silver) and merges them on the bronze fingerprint, so a bad record that once
+failed the silver stage is not retried by later runs once it is no longer
+delivered, and bronze keeps it. Gold rebuilds the marts from silver. A stage is retried up
 to three times; a stage that still fails logs ``ERROR`` and the later stages
 neither run nor log, leaving their tables as they were.
 """
@@ -62,8 +64,12 @@ class Refresh:
                    "sales": bronze.bronze_sales(lake.feeds.sale_records, self.run_id)}
         counts = {}
         for name, batch in batches.items():
-            _merge_stamped(self.store, BRONZE[name], _stamp(batch, self.run_id))
-            counts[name] = self.store.rows_written[BRONZE[name]]
+            if name == "sales":
+                self.store.append_unseen(BRONZE[name], _stamp(batch, self.run_id))
+                counts[name] = self.store.read(BRONZE[name]).count()
+            else:
+                _merge_stamped(self.store, BRONZE[name], _stamp(batch, self.run_id))
+                counts[name] = self.store.rows_written[BRONZE[name]]
         return counts
 
     def bronze(self) -> str:
@@ -84,6 +90,11 @@ class Refresh:
         # Sales first: its strict casts are the check most likely to fail,
         # and a failure then leaves every silver table as it was.
         for name, clean in cleaners.items():
+            if name == "sales":
+                delivered = bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id)
+                self.store.append_unseen(SILVER[name], _stamp(clean(delivered), self.run_id))
+                counts.append(f"{name}=+{self.store.rows_written[SILVER[name]]}")
+                continue
             _merge_stamped(self.store, SILVER[name], clean(self._bronze_of_run(name)))
             counts.append(f"{name}={self.store.rows_written[SILVER[name]]}")
         return "silver rows: " + ", ".join(counts)

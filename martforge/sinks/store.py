@@ -1,12 +1,18 @@
-"""Tables kept as numbered version folders under one root.
+"""Tables kept as numbered folders under one root.
 
-A table ``name`` lives in ``<root>/<name>/``. Each write produces a new
-folder ``v00000001``, ``v00000002``, ... written by one Spark job; Spark's
-``_SUCCESS`` marker commits it, and readers take the newest committed
+A table ``name`` lives in ``<root>/<name>/``. A snapshot table gets a new
+folder ``v00000001``, ``v00000002``, ... per write, written by one Spark job;
+Spark's ``_SUCCESS`` marker commits it, and readers take the newest committed
 version. A merge therefore never overwrites the folder it reads from, a
-failed write leaves the previous version current, and replaying a write
-just adds an identical version. Append-only tables (sales, the audit log)
-are plain folders written with ``mode('append')``.
+failed write leaves the previous version current, and replaying a write just
+adds an identical version.
+
+A fact table of immutable records (sales) instead grows by delta folders
+``d00000001``, ... holding only records whose key the table lacks; readers
+take the union of the committed deltas. Adding a batch costs an anti join on
+the key column, not a rewrite of the history, and a replayed batch adds an
+empty delta. Plain append folders (the audit log) are written with
+``mode('append')``.
 """
 
 from __future__ import annotations
@@ -16,9 +22,17 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators.merge import HASH, LOAD, merge_by_hash, merge_by_key
+from martforge.operators.merge import (
+    HASH,
+    LOAD,
+    _align,
+    _common_types,
+    merge_by_hash,
+    merge_by_key,
+)
 
 _PREFIX = "v"
+_DELTA = "d"
 _DIGITS = 8
 
 
@@ -45,28 +59,84 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def versions(self, name: str) -> list[int]:
-        """Committed versions of a table, oldest first."""
+        """Committed snapshot versions of a table, oldest first."""
+        return self._committed(name, _PREFIX)
+
+    def _committed(self, name: str, prefix: str) -> list[int]:
         fs, p = self._fs(self.table_path(name))
         if not fs.exists(p):
             return []
         found = []
         for status in fs.listStatus(p):
             base = status.getPath().getName()
-            if status.isDirectory() and base.startswith(_PREFIX) and base[1:].isdigit():
+            if status.isDirectory() and base.startswith(prefix) and base[1:].isdigit():
                 if fs.exists(self._Path(status.getPath(), "_SUCCESS")):
                     found.append(int(base[1:]))
         return sorted(found)
 
+    def _all_numbers(self, name: str, prefix: str) -> list[int]:
+        fs, p = self._fs(self.table_path(name))
+        if not fs.exists(p):
+            return []
+        return [int(s.getPath().getName()[1:]) for s in fs.listStatus(p)
+                if s.getPath().getName().startswith(prefix)
+                and s.getPath().getName()[1:].isdigit()]
+
     def _version_path(self, name: str, version: int) -> str:
         return f"{self.table_path(name)}/{_PREFIX}{version:0{_DIGITS}d}"
 
     def read(self, name: str) -> DataFrame | None:
-        """The newest committed version, or None when the table does not exist."""
+        """The table's rows, or None when it does not exist.
+
+        A snapshot table reads its newest committed version; a delta table
+        reads the union of its committed deltas.
+        """
+        deltas = self.deltas(name)
+        if deltas:
+            return self._read_deltas(name, deltas)
         versions = self.versions(name)
         if not versions:
             return None
         return self.spark.read.parquet(self._version_path(name, versions[-1]))
 
+    def deltas(self, name: str) -> list[int]:
+        """Committed delta folders of a fact table, oldest first."""
+        return self._committed(name, _DELTA)
+
+    def _delta_path(self, name: str, number: int) -> str:
+        return f"{self.table_path(name)}/{_DELTA}{number:0{_DIGITS}d}"
+
+    def _read_deltas(self, name: str, deltas: list[int]) -> DataFrame:
+        frames = [self.spark.read.parquet(self._delta_path(name, d)) for d in deltas]
+        table = frames[0]
+        for frame in frames[1:]:
+            types = _common_types(table, frame)
+            table = _align(table, list(dict.fromkeys([*table.columns, *frame.columns])), types) \
+                .unionByName(_align(frame, list(dict.fromkeys([*table.columns, *frame.columns])),
+                                    types))
+        return table
+
+    def append_unseen(self, name: str, batch: DataFrame, key: str = HASH) -> int:
+        """Add the batch rows whose ``key`` the fact table lacks; returns their count.
+
+        The batch must hold one row per key. Only the key column of the
+        existing table is read.
+        """
+        existing = self.read(name)
+        fresh = batch if existing is None else batch.join(
+            existing.select(key), key, "left_anti")
+        if existing is not None:
+            types = _common_types(existing, fresh)
+            fresh = _align(fresh, fresh.columns, {c: t for c, t in types.items()
+                                                   if t != "string"})
+        number = max([0, *self._all_numbers(name, _DELTA)]) + 1
+        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        fresh.observe(observation, F.count(F.lit(1)).alias("rows")) \
+            .write.mode("errorifexists").parquet(self._delta_path(name, number))
+        added = int(observation.get["rows"])
+        self.rows_written[name] = added
+        return added
+
     def _next_version(self, name: str) -> int:
         fs, p = self._fs(self.table_path(name))
         latest = 0

@@ -8,8 +8,9 @@ failed write leaves the previous version current, and replaying a write just
 adds an identical version.
 
 A fact table of immutable records (sales) instead grows by delta folders
-``d00000001``, ... holding only records whose key the table lacks; readers
-take the union of the committed deltas. Adding a batch costs an anti join on
+``d00000002``, ... holding only records whose key the table lacks; snapshots
+and deltas share one numbering, and readers take the newest committed
+snapshot plus the committed deltas numbered after it. Adding a batch costs an anti join on
 the key column, not a rewrite of the history, and a replayed batch adds an
 empty delta. Plain append folders (the audit log) are written with
 ``mode('append')``.
@@ -36,6 +37,15 @@ _DELTA = "d"
 _DIGITS = 8
 
 
+def _union_widened(parts: list[DataFrame]) -> DataFrame:
+    table = parts[0]
+    for frame in parts[1:]:
+        columns = list(dict.fromkeys([*table.columns, *frame.columns]))
+        types = _common_types(table, frame)
+        table = _align(table, columns, types).unionByName(_align(frame, columns, types))
+    return table
+
+
 class TableStore:
     """Versioned tables under ``root`` (any Hadoop-compatible file system)."""
 
@@ -91,13 +101,14 @@ class TableStore:
         A snapshot table reads its newest committed version; a delta table
         reads the union of its committed deltas.
         """
-        deltas = self.deltas(name)
-        if deltas:
-            return self._read_deltas(name, deltas)
         versions = self.versions(name)
-        if not versions:
+        base = versions[-1] if versions else 0
+        deltas = [d for d in self.deltas(name) if d > base]
+        if not versions and not deltas:
             return None
-        return self.spark.read.parquet(self._version_path(name, versions[-1]))
+        parts = ([self.spark.read.parquet(self._version_path(name, base))] if versions else [])
+        parts += [self.spark.read.parquet(self._delta_path(name, d)) for d in deltas]
+        return _union_widened(parts)
 
     def deltas(self, name: str) -> list[int]:
         """Committed delta folders of a fact table, oldest first."""
@@ -106,15 +117,6 @@ class TableStore:
     def _delta_path(self, name: str, number: int) -> str:
         return f"{self.table_path(name)}/{_DELTA}{number:0{_DIGITS}d}"
 
-    def _read_deltas(self, name: str, deltas: list[int]) -> DataFrame:
-        frames = [self.spark.read.parquet(self._delta_path(name, d)) for d in deltas]
-        table = frames[0]
-        for frame in frames[1:]:
-            types = _common_types(table, frame)
-            table = _align(table, list(dict.fromkeys([*table.columns, *frame.columns])), types) \
-                .unionByName(_align(frame, list(dict.fromkeys([*table.columns, *frame.columns])),
-                                    types))
-        return table
 
     def append_unseen(self, name: str, batch: DataFrame, key: str = HASH) -> int:
         """Add the batch rows whose ``key`` the fact table lacks; returns their count.
@@ -129,7 +131,7 @@ class TableStore:
             types = _common_types(existing, fresh)
             fresh = _align(fresh, fresh.columns, {c: t for c, t in types.items()
                                                    if t != "string"})
-        number = max([0, *self._all_numbers(name, _DELTA)]) + 1
+        number = self._next_version(name)
         observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         fresh.observe(observation, F.count(F.lit(1)).alias("rows")) \
             .write.mode("errorifexists").parquet(self._delta_path(name, number))
@@ -138,14 +140,8 @@ class TableStore:
         return added
 
     def _next_version(self, name: str) -> int:
-        fs, p = self._fs(self.table_path(name))
-        latest = 0
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                base = status.getPath().getName()
-                if base.startswith(_PREFIX) and base[1:].isdigit():
-                    latest = max(latest, int(base[1:]))
-        return latest + 1
+        """One numbering for snapshots and deltas, past any folder ever started."""
+        return max([0, *self._all_numbers(name, _PREFIX), *self._all_numbers(name, _DELTA)]) + 1
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the table's new full content (also when empty).
@@ -182,6 +178,12 @@ class TableStore:
         older = [v for v in self.versions(name) if v < version]
         return self.spark.read.parquet(self._version_path(name, older[-1])) if older else None
 
+    def replace_scratch(self, label: str, df: DataFrame) -> DataFrame:
+        """Write an intermediate result once under ``_scratch``; read it back."""
+        path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
         """Create the table with ``df``'s rows only if it has no version yet."""
         current = self.read(name)

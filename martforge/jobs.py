@@ -42,24 +42,37 @@ SALES_WITH_REQUEST = T.StructType([*SALE_RECORD.fields,
 # ---------------------------------------------------------------- bronze
 
 
+def _written(spark: SparkSession, table: str, df: DataFrame, how: str = "hash",
+             key: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as ``table`` of a fresh store (merge on hash, upsert on key,
+    or replace) and return the table as written."""
+    store = TableStore(spark, scratch_dir(spark, table.replace("/", "-")))
+    if how == "hash":
+        load = "_load_id" if "_load_id" in df.columns else None
+        return store.merge_hash(table, df, load_col=load, collapsed=True)
+    if how == "key":
+        return store.merge_key(table, df, key or [])
+    return store.replace(table, df)
+
+
 def bronze_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct pulled customer record once, with hash and latest pull."""
-    return Lake(spark, data_dir).bronze_customers
+    return _written(spark, "bronze/customers", Lake(spark, data_dir).bronze_customers)
 
 
 def bronze_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct pulled product record once, with hash and latest pull."""
-    return Lake(spark, data_dir).bronze_products
+    return _written(spark, "bronze/products", Lake(spark, data_dir).bronze_products)
 
 
 def bronze_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct stock document version once, with hash and latest scan."""
-    return Lake(spark, data_dir).bronze_stock
+    return _written(spark, "bronze/stock", Lake(spark, data_dir).bronze_stock)
 
 
 def bronze_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operational sales table, each distinct sale record once."""
-    return Lake(spark, data_dir).bronze_sales
+    return _written(spark, "bronze/sales", Lake(spark, data_dir).bronze_sales)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,23 +113,23 @@ def lineage_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze customers with region capitalised and birth dates parsed."""
-    return Lake(spark, data_dir).silver_customers
+    return _written(spark, "silver/customers", Lake(spark, data_dir).silver_customers)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze products with the SKU column renamed and category capitalised."""
-    return Lake(spark, data_dir).silver_products
+    return _written(spark, "silver/products", Lake(spark, data_dir).silver_products)
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze sales with the sales schema enforced."""
-    return Lake(spark, data_dir).silver_sales.select(
-        "sale_id", "customer_id", "product_id", "quantity", "price", "sale_date", "hash_key")
+    return _written(spark, "silver/sales", Lake(spark, data_dir).silver_sales.select(
+        "sale_id", "customer_id", "product_id", "quantity", "price", "sale_date", "hash_key"))
 
 
 def silver_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze stock without document ids and with typed update times."""
-    return Lake(spark, data_dir).silver_stock
+    return _written(spark, "silver/stock", Lake(spark, data_dir).silver_stock)
 
 
 def capitalize_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,22 +187,25 @@ def customer_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched sales with current customer and product attributes."""
-    return Lake(spark, data_dir).gold_sales
+    return _written(spark, "gold/sales", Lake(spark, data_dir).gold_sales)
 
 
 def gold_stock_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sold, stocked SKU: stock minus the quantity of its latest sale."""
-    return Lake(spark, data_dir).gold_stock_as_written
+    return _written(spark, "gold/stock", Lake(spark, data_dir).gold_stock_as_written, "key",
+                    ["sku"])
 
 
 def gold_stock_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU: stock over all warehouses minus all units sold."""
-    return Lake(spark, data_dir).gold_stock_totals
+    return _written(spark, "gold/stock", Lake(spark, data_dir).gold_stock_totals, "key",
+                    ["sku"])
 
 
 def gold_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product version that never sold."""
-    return Lake(spark, data_dir).gold_unsold_products
+    """Every product version that never sold; the table is replaced in full."""
+    return _written(spark, "gold/unsold_products", Lake(spark, data_dir).gold_unsold_products,
+                    "replace")
 
 
 def oversold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +215,11 @@ def oversold_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sale records the enriched mart drops, with the reason."""
+    """Sale records the enriched mart drops, with the reason, in their own table."""
     lake = Lake(spark, data_dir)
-    return gold.orphan_sales(lake.silver_sales, lake.feeds.customer_pulls,
-                             lake.feeds.product_pulls)
+    return _written(spark, "quarantine/orphan_sales",
+                    gold.orphan_sales(lake.silver_sales, lake.feeds.customer_pulls,
+                                      lake.feeds.product_pulls), "replace")
 
 
 def duplicate_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:

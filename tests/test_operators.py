@@ -16,6 +16,7 @@ from martforge.operators.sequence import global_row_number
 from martforge.operators.sketches import frequent_items, heavy_hitters
 from martforge.plans import analytics
 from martforge.plans.bronze import bronze_products
+from martforge.plans.lake import Lake
 
 
 def test_row_numbers_do_not_depend_on_split(spark, small_dir):
@@ -170,17 +171,24 @@ def test_export_is_newest_first_with_header(spark, small_dir):
 
 
 def test_layer_plans_have_no_python_udf(spark, small_dir):
+    lake = Lake(spark, small_dir)
     for name in ("silver_customers", "silver_sales", "gold_sales", "gold_stock_totals"):
-        plan = getattr(jobs, name)(spark, small_dir)._jdf.queryExecution().executedPlan()
-        text = plan.toString()
+        text = getattr(lake, name)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text, name
 
 
 def test_unsold_products_is_an_anti_join(spark, small_dir):
-    plan = jobs.gold_unsold_products(spark, small_dir)._jdf.queryExecution().executedPlan()
+    plan = Lake(spark, small_dir).gold_unsold_products._jdf.queryExecution().executedPlan()
     assert "LeftAnti" in plan.toString()
 
 
+def test_filters_and_columns_reach_the_scan(spark, small_dir):
+    from martforge.plans import reports
+    plan = reports.revenue_by_region(Lake(spark, small_dir).gold_sales)
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(product_id)]" in text
+
+
 def test_sql_table_definition_upserts(spark, small_dir):
     import tempfile
 

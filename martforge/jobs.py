@@ -431,6 +431,11 @@ def sku_stock_runout(spark: SparkSession, data_dir: str) -> DataFrame:
                                       lake.product_dimension)
 
 
+def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units per SKU, warehouse and scan with the change since the previous scan."""
+    return analytics.stock_movements(Feeds(spark, data_dir).stock_docs)
+
+
 def product_pairs_same_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought together by one customer on one day."""
     return analytics.product_pairs_same_day(Lake(spark, data_dir).gold_sales)

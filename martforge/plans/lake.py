@@ -23,6 +23,7 @@ class Lake:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
+        self._decided: dict[str, DataFrame] = {}
 
     # bronze
     @cached_property
@@ -72,34 +73,41 @@ class Lake:
         return current.current_stock_per_warehouse(self.silver_stock)
 
     # dimensions for joins against sales, broadcast when measured small
-    @cached_property
-    def _dimensions(self) -> tuple[DataFrame, DataFrame]:
-        """Current customers and products, hinted for broadcast when they fit.
+    def _dimensions(self, names: tuple[str, ...]) -> dict[str, DataFrame]:
+        """Current customers / products, hinted for broadcast when they fit.
 
-        One job measures the raw pull columns each is cleaned from; a current
-        version table has at most those rows, so that bounds its size.
+        One job measures the raw pull columns each is cleaned from (a current
+        version table has at most those rows, so that bounds its size); a
+        decision is made once per dimension.
         """
-        cust = self.current_customers.select(*gold.CUSTOMER_ATTRS)
-        prod = self.current_products.select(*gold.PRODUCT_ATTRS)
-        raw_cust = self.feeds.customer_pulls.select(*gold.CUSTOMER_ATTRS)
-        raw_prod = self.feeds.product_pulls.select(
-            *[c if c != "sku" else "sk_u" for c in gold.PRODUCT_ATTRS])
-        c, p = broadcast_within_limit([cust, prod], [raw_cust, raw_prod])
-        return c, p
+        todo = [n for n in names if n not in self._decided]
+        if todo:
+            tables, bounds = [], []
+            for name in todo:
+                if name == "customers":
+                    tables.append(self.current_customers.select(*gold.CUSTOMER_ATTRS))
+                    bounds.append(self.feeds.customer_pulls.select(*gold.CUSTOMER_ATTRS))
+                else:
+                    tables.append(self.current_products.select(*gold.PRODUCT_ATTRS))
+                    bounds.append(self.feeds.product_pulls.select(
+                        *[c if c != "sku" else "sk_u" for c in gold.PRODUCT_ATTRS]))
+            for name, table in zip(todo, broadcast_within_limit(tables, bounds)):
+                self._decided[name] = table
+        return {n: self._decided[n] for n in names}
 
     @property
     def customer_dimension(self) -> DataFrame:
-        return self._dimensions[0]
+        return self._dimensions(("customers",))["customers"]
 
     @property
     def product_dimension(self) -> DataFrame:
-        return self._dimensions[1]
+        return self._dimensions(("products",))["products"]
 
     # gold
     @cached_property
     def gold_sales(self) -> DataFrame:
-        return gold.gold_sales(self.silver_sales, self.customer_dimension,
-                               self.product_dimension)
+        dims = self._dimensions(("customers", "products"))
+        return gold.gold_sales(self.silver_sales, dims["customers"], dims["products"])
 
     @cached_property
     def gold_stock_totals(self) -> DataFrame:

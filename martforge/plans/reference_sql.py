@@ -450,8 +450,20 @@ def _quality(source: str, column: str) -> str:
 FEED_QUALITY_REPORT = "\nUNION ALL\n".join(
     _quality(source, column) for source, columns in _FEED_COLUMNS.items() for column in columns)
 
+STOCK_MOVEMENTS = """
+WITH s AS (
+  SELECT sku, warehouse_location, scan_id, current_stock FROM stock_docs
+  WHERE sku IS NOT NULL AND warehouse_location IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sku, warehouse_location, scan_id
+                             ORDER BY _id DESC) = 1)
+SELECT sku, warehouse_location, scan_id, current_stock,
+       lag(scan_id) OVER w AS previous_scan_id,
+       current_stock - lag(current_stock) OVER w AS change
+FROM s WINDOW w AS (PARTITION BY sku, warehouse_location ORDER BY scan_id)"""
+
 # Job name -> reference query.
 BY_JOB = {
+    "stock_movements": STOCK_MOVEMENTS,
     "customer_history_versions": CUSTOMER_HISTORY_VERSIONS,
     "export_sales_csv": EXPORT_SALES_CSV,
     "missing_source_as_empty": MISSING_SOURCE_AS_EMPTY,

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martforge.session import materialize
+
 DEFAULT_COUNTERS = 1000
 
 
@@ -36,32 +38,45 @@ def _summaries(key: str, k: int):
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
+        rows = 0
         for batch in batches:
-            local = batch[key].value_counts()
-            counts = counts.add(local, fill_value=0).astype("int64")
+            values = batch[key].dropna()
+            rows += len(values)
+            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counts) > 4 * k:
                 counts = reduce_counters(counts)
         counts = reduce_counters(counts)
+        # The task's counters, then one row carrying its number of rows.
         yield pd.DataFrame({key: counts.index.astype("int64"),
-                            "count": counts.values.astype("int64")})
+                            "count": counts.values.astype("int64"),
+                            "total": [False] * len(counts)})
+        yield pd.DataFrame({key: pd.array([None], dtype="Int64"), "count": [rows],
+                            "total": [True]})
     return summarize
 
 
-def frequent_items(df: DataFrame, key: str, k: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Misra-Gries summary of a BIGINT column: (key, count) with count <= truth.
+def frequent_items(df: DataFrame, key: str, k: int = DEFAULT_COUNTERS) -> tuple[DataFrame, int]:
+    """Misra-Gries summary of a BIGINT column, and the number of non-null rows.
 
-    One pass over the rows; each task emits at most ``k`` counters and the
-    merge handles at most ``k`` rows per task.
+    Returns ``(summary, n)``: ``summary`` has (key, count) with count at most
+    the true count and at least the true count minus n/(k+1). The rows are
+    read once: each task emits at most ``k`` counters plus its row count, and
+    the merged summary (at most ``k`` rows per task) is written once to the
+    shared checkpoint folder before it is cut.
     """
-    per_task = df.select(key).where(F.col(key).isNotNull()).mapInPandas(
-        _summaries(key, k), f"{key} long, count long")
-    merged = per_task.groupBy(key).agg(F.sum("count").alias("count"))
+    per_task = df.select(key).mapInPandas(_summaries(key, k),
+                                          f"{key} long, count long, total boolean")
+    merged = materialize(per_task.groupBy(key, "total").agg(F.sum("count").alias("count")),
+                         "frequent-items")
+    n = merged.where(F.col("total")).agg(F.sum("count")).first()[0] or 0
+    counters = merged.where(~F.col("total")).select(key, "count")
     # The (k+1)-th largest merged counter is subtracted from all counters (0
     # when there are fewer); a top-(k+1) over the merged summaries finds it.
-    top = merged.orderBy(F.col("count").desc()).limit(k + 1).collect()
+    top = counters.orderBy(F.col("count").desc()).limit(k + 1).collect()
     lower = top[k]["count"] if len(top) > k else 0
-    return merged.select(key, (F.col("count") - F.lit(lower)).alias("count")) \
+    summary = counters.select(key, (F.col("count") - F.lit(lower)).alias("count")) \
         .where(F.col("count") > 0)
+    return summary, int(n)
 
 
 def heavy_hitters(df: DataFrame, key: str, share: float, k: int = DEFAULT_COUNTERS) -> DataFrame:
@@ -71,8 +86,7 @@ def heavy_hitters(df: DataFrame, key: str, share: float, k: int = DEFAULT_COUNTE
     than ``share * N - N/(k+1)``; ``rows`` is a lower estimate within
     N/(k+1) of the truth.
     """
-    total = df.where(F.col(key).isNotNull()).count()
-    summary = frequent_items(df, key, k)
+    summary, total = frequent_items(df, key, k)
     slack = total / (k + 1)
     return summary.where(F.col("count") >= F.lit(share * total - slack)).select(
         key, F.col("count").alias("rows"))

@@ -79,7 +79,9 @@ def test_frequent_items_bounds_against_exact_counts(spark, odd_dir):
              sales.where("customer_id IS NOT NULL").groupBy("customer_id").count().collect()}
     total = sum(exact.values())
     k = 50
-    summary = {r.customer_id: r["count"] for r in frequent_items(sales, "customer_id", k).collect()}
+    table, n = frequent_items(sales, "customer_id", k)
+    assert n == total
+    summary = {r.customer_id: r["count"] for r in table.collect()}
     for key, est in summary.items():
         assert exact[key] - total / (k + 1) <= est <= exact[key]
     hitters = {r.customer_id: r.rows for r in heavy_hitters(sales, "customer_id", 0.01).collect()}

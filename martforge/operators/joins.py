@@ -79,3 +79,20 @@ def bounded_broadcast(df: DataFrame, limit: int | None = None,
                       bound: DataFrame | None = None) -> DataFrame:
     """``broadcast(df)`` when its measured size is within ``limit``; else ``df``."""
     return broadcast_within_limit([df], [bound], limit)[0]
+
+
+def hot_key_join(fact: DataFrame, dim: DataFrame, key: str, hot_keys: list,
+                 how: str = "inner") -> DataFrame:
+    """Join ``fact`` to a dimension with one row per ``key``, splitting hot keys off.
+
+    Fact rows of the ``hot_keys`` (a handful of keys that hold a large share
+    of the rows) join a broadcast of just those dimension rows, so no task
+    receives a hot key's rows; at most one dimension row per hot key is
+    broadcast. All other rows (null keys included) use a shuffle join.
+    """
+    if not hot_keys:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot_keys)
+    hot = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    return hot.unionByName(cold)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martforge.operators.joins import broadcast_within_limit
+from martforge.operators.joins import broadcast_within_limit, hot_key_join
 from martforge.operators.sequence import global_row_number
 
 GOLD_SALES_COLUMNS = ["sale_id", "customer_id", "customer", "gender", "region", "sku",
@@ -25,17 +25,21 @@ PRODUCT_ATTRS = ["product_id", "sku", "product", "category", "sub_category", "br
                  "model_year"]
 
 
-def gold_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def gold_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFrame,
+               hot_customers: list | None = None, hot_products: list | None = None) -> DataFrame:
     """One row per sale record with known customer and product (inner joins).
 
     ``customers`` and ``products`` are the current versions, already hinted
-    for broadcast by the caller when their measured size allows.
+    for broadcast by the caller when their measured size allows. When a
+    dimension is too large to broadcast, the caller may name its hot keys;
+    their sales then join a broadcast of just those rows.
     """
     cust = customers.select(*CUSTOMER_ATTRS)
     prod = products.select(*PRODUCT_ATTRS)
     sales = silver_sales.select("sale_id", "customer_id", "product_id", "quantity", "price",
                                 "sale_date", "hash_key")
-    joined = sales.join(cust, "customer_id").join(prod, "product_id")
+    joined = hot_key_join(sales, cust, "customer_id", hot_customers or [])
+    joined = hot_key_join(joined, prod, "product_id", hot_products or [])
     return joined.withColumn("amount", F.col("quantity") * F.col("price")) \
         .select(*GOLD_SALES_COLUMNS)
 

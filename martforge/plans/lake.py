@@ -13,6 +13,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators.joins import broadcast_within_limit
+from martforge.operators.sketches import heavy_hitters
+
+# Share of all sales above which a key counts as hot in a dimension join.
+HOT_SHARE = 0.01
 from martforge.plans import bronze, current, gold, silver
 from martforge.sources.feeds import Feeds
 
@@ -24,6 +28,7 @@ class Lake:
         self.spark = spark
         self.feeds = Feeds(spark, data_dir)
         self._decided: dict[str, DataFrame] = {}
+        self._broadcast: dict[str, bool] = {}
 
     # bronze
     @cached_property
@@ -91,8 +96,10 @@ class Lake:
                     tables.append(self.current_products.select(*gold.PRODUCT_ATTRS))
                     bounds.append(self.feeds.product_pulls.select(
                         *[c if c != "sku" else "sk_u" for c in gold.PRODUCT_ATTRS]))
-            for name, table in zip(todo, broadcast_within_limit(tables, bounds)):
-                self._decided[name] = table
+            for name, table, decided in zip(todo, tables,
+                                            broadcast_within_limit(tables, bounds)):
+                self._decided[name] = decided
+                self._broadcast[name] = decided is not table
         return {n: self._decided[n] for n in names}
 
     @property
@@ -104,10 +111,18 @@ class Lake:
         return self._dimensions(("products",))["products"]
 
     # gold
+    def hot_keys(self, key: str, share: float = HOT_SHARE) -> list:
+        """Keys holding at least ``share`` of the sales rows (at most 1/share keys)."""
+        hitters = heavy_hitters(self.silver_sales, key, share)
+        return [r[key] for r in hitters.collect()]
+
     @cached_property
     def gold_sales(self) -> DataFrame:
         dims = self._dimensions(("customers", "products"))
-        return gold.gold_sales(self.silver_sales, dims["customers"], dims["products"])
+        hot = {name: (None if self._broadcast[name] else self.hot_keys(key))
+               for name, key in (("customers", "customer_id"), ("products", "product_id"))}
+        return gold.gold_sales(self.silver_sales, dims["customers"], dims["products"],
+                               hot["customers"], hot["products"])
 
     @cached_property
     def gold_stock_totals(self) -> DataFrame:

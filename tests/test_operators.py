@@ -208,3 +208,17 @@ def test_sql_table_definition_upserts(spark, small_dir):
     second = definition.write(store, {"gold_sales": gold})
     assert sorted(first.collect()) == sorted(second.collect())
     assert len(store.versions("gold/brand_units")) == 2
+
+
+def test_hot_key_split_join_equals_plain_join(spark, small_dir, monkeypatch):
+    import martforge.operators.joins as joins_module
+
+    plain = Lake(spark, small_dir).gold_sales.collect()
+    # Forbid broadcasting whole dimensions: the hot-key split must take over.
+    original = joins_module.broadcast_within_limit
+    monkeypatch.setattr("martforge.plans.lake.broadcast_within_limit",
+                        lambda tables, bounds=None, limit=None: original(tables, bounds, 0))
+    lake = Lake(spark, small_dir)
+    split = lake.gold_sales
+    assert lake.hot_keys("customer_id")
+    assert sorted(split.collect()) == sorted(plain)

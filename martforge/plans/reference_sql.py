@@ -327,7 +327,7 @@ n AS (SELECT request_id, (SELECT coalesce(max(sale_id), 0) FROM sale_records)
 SELECT x.request_id, status, n.sale_id,
        CASE WHEN status = 'accepted' THEN customer_id END AS customer_id,
        CASE WHEN status = 'accepted' THEN product_id END AS product_id,
-       CASE WHEN status = 'accepted' THEN quantity END AS quantity,
+       quantity,
        CASE WHEN status = 'accepted' THEN price END AS price,
        CASE WHEN status = 'accepted' THEN {_BERLIN.replace('requested_at', 'x.requested_at')}
        END AS sale_date

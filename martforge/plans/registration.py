@@ -106,8 +106,9 @@ def register_sales(requests: DataFrame, customer_list: DataFrame, price_list: Da
     """One row per request: its status and, when accepted, the new sale.
 
     Accepted requests get ``sale_id`` = current maximum + their rank by
-    ``request_id`` among accepted requests; rejected rows hold nulls. The
-    current maximum is read from ``sale_records`` unless ``base`` gives it.
+    ``request_id`` among accepted requests; rejected rows hold nulls in the
+    sale columns and keep the requested quantity. The current maximum is read
+    from ``sale_records`` unless ``base`` gives it.
     """
     checked = validate_requests(requests, customer_list, price_list)
     if base is None:
@@ -121,7 +122,7 @@ def register_sales(requests: DataFrame, customer_list: DataFrame, price_list: Da
         "request_id", "status", "sale_id",
         F.when(ok, F.col("customer_id")).alias("customer_id"),
         F.when(ok, F.col("product_id")).alias("product_id"),
-        F.when(ok, F.col("quantity")).alias("quantity"),
+        "quantity",
         F.when(ok, F.col("price")).alias("price"),
         F.when(ok, wall_clock_text(F.col("requested_at"))).alias("sale_date"))
 

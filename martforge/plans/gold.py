@@ -25,6 +25,19 @@ PRODUCT_ATTRS = ["product_id", "sku", "product", "category", "sub_category", "br
                  "model_year"]
 
 
+def dimension_tables(customers: DataFrame, products: DataFrame, customer_rows: DataFrame,
+                     product_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Current customers and products for the sales joins.
+
+    Each comes back broadcast-hinted when one job has measured the silver
+    rows it is picked from (an upper bound on its size) within the limit.
+    """
+    cust, prod = broadcast_within_limit(
+        [customers.select(*CUSTOMER_ATTRS), products.select(*PRODUCT_ATTRS)],
+        [customer_rows.select(*CUSTOMER_ATTRS), product_rows.select(*PRODUCT_ATTRS)])
+    return cust, prod
+
+
 def gold_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFrame,
                hot_customers: list | None = None, hot_products: list | None = None) -> DataFrame:
     """One row per sale record with known customer and product (inner joins).

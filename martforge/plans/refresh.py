@@ -107,8 +107,8 @@ class Refresh:
             raise RuntimeError("silver tables are missing")
         s_cust, s_prod, s_stock, s_sales = (t.drop(RUN) for t in (s_cust, s_prod, s_stock,
                                                                    s_sales))
-        customers = current.current_customers(s_cust)
-        products = current.current_products(s_prod)
+        customers, products = gold.dimension_tables(
+            current.current_customers(s_cust), current.current_products(s_prod), s_cust, s_prod)
         sales_mart = gold.gold_sales(s_sales, customers, products)
         if self.stock_mart == "as_written":
             stock_mart = gold.gold_stock_as_written(s_sales, products, s_stock)

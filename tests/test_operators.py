@@ -222,3 +222,13 @@ def test_hot_key_split_join_equals_plain_join(spark, small_dir, monkeypatch):
     split = lake.gold_sales
     assert lake.hot_keys("customer_id")
     assert sorted(split.collect()) == sorted(plain)
+
+
+def test_sold_and_unsold_partition_the_catalogue(spark, odd_dir):
+    lake = Lake(spark, odd_dir)
+    products = lake.silver_products.select("hash_key", "product_id")
+    unsold = {r.hash_key for r in lake.gold_unsold_products.select("hash_key").collect()}
+    sold_ids = {r.product_id for r in lake.silver_sales.select("product_id").distinct().collect()}
+    for row in products.collect():
+        sold = row.product_id is not None and row.product_id in sold_ids
+        assert sold != (row.hash_key in unsold), row

@@ -271,6 +271,12 @@ def price_history_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.price_history_per_product(feeds.sale_records, feeds.price_list)
 
 
+def price_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sold prices against the list price, per product."""
+    feeds = Feeds(spark, data_dir)
+    return reports.price_drift(feeds.sale_records, feeds.price_list)
+
+
 def sales_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekday and hour profile of sales."""
     return reports.sales_by_weekday_hour(Feeds(spark, data_dir).sale_records)

@@ -461,8 +461,21 @@ SELECT sku, warehouse_location, scan_id, current_stock,
        current_stock - lag(current_stock) OVER w AS change
 FROM s WINDOW w AS (PARTITION BY sku, warehouse_location ORDER BY scan_id)"""
 
+PRICE_DRIFT = """
+WITH d AS (SELECT DISTINCT sale_id, customer_id, product_id, quantity, price, sale_date
+           FROM sale_records WHERE product_id IS NOT NULL AND price IS NOT NULL),
+l AS (SELECT product_id, min(price) AS list_price FROM price_list GROUP BY product_id)
+SELECT d.product_id, any_value(l.list_price) AS list_price, count(*) AS sales,
+       avg(d.price) AS mean_price, min(d.price) AS min_price, max(d.price) AS max_price,
+       CASE WHEN any_value(l.list_price) > 0
+            THEN avg(d.price) / any_value(l.list_price) - 1 END AS drift,
+       count(*) FILTER (WHERE d.price > l.list_price) AS above,
+       count(*) FILTER (WHERE d.price < l.list_price) AS below
+FROM d LEFT JOIN l ON l.product_id = d.product_id GROUP BY d.product_id"""
+
 # Job name -> reference query.
 BY_JOB = {
+    "price_drift": PRICE_DRIFT,
     "stock_movements": STOCK_MOVEMENTS,
     "customer_history_versions": CUSTOMER_HISTORY_VERSIONS,
     "export_sales_csv": EXPORT_SALES_CSV,

@@ -145,3 +145,29 @@ def feed_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out.select("source", "column", "rows", "nulls", "blanks", "distinct_values", "bad")
+
+
+
+def price_drift(sale_records: DataFrame, price_list: DataFrame) -> DataFrame:
+    """Per product: list price against the unit prices it actually sold at.
+
+    Over distinct sale records with a product and a price. ``list_price`` is
+    the smallest listed price of the product (the one the order form uses);
+    ``drift`` is the mean sold price relative to it, minus one (null without a
+    positive list price). ``above`` and ``below`` count sale records charged
+    more or less than the list price. The list prices (one row per product)
+    join the sales before a single aggregation.
+    """
+    listed = price_list.groupBy("product_id").agg(F.min("price").alias("list_price"))
+    sold = (distinct_sales(sale_records)
+            .where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+            .join(listed, "product_id", "left"))
+    per_product = sold.groupBy("product_id").agg(
+        F.first("list_price").alias("list_price"), F.count(F.lit(1)).alias("sales"),
+        F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.count(F.when(F.col("price") > F.col("list_price"), 1)).alias("above"),
+        F.count(F.when(F.col("price") < F.col("list_price"), 1)).alias("below"))
+    drift = F.when(F.col("list_price") > 0, F.col("mean_price") / F.col("list_price") - 1)
+    return per_product.select("product_id", "list_price", "sales", "mean_price", "min_price",
+                              "max_price", drift.alias("drift"), "above", "below")

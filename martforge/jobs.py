@@ -81,7 +81,11 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Loading the same feeds again leaves every table and count unchanged.
     """
     store = TableStore(spark, scratch_dir(spark, "bronze"))
-    counts = Refresh(Lake(spark, data_dir), store, next_run_id(store)).bronze_counts()
+    refresh = Refresh(Lake(spark, data_dir), store, next_run_id(store))
+    try:
+        counts = refresh.bronze_counts()
+    finally:
+        refresh.release()
     return spark.createDataFrame(list(counts.items()), "table string, rows bigint")
 
 

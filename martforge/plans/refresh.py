@@ -16,6 +16,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,6 +55,19 @@ class Refresh:
         self.attempts = attempts
         self.pause_seconds = pause_seconds
         self.audit = AuditLog(store)
+        self._delivered: DataFrame | None = None
+
+    def delivered_sales(self) -> DataFrame:
+        """The fingerprinted sale records this run delivers, kept for the run.
+
+        Bronze and silver both need them; persisting (memory and disk) spares
+        a second read of the operational table. A lost executor recomputes
+        its part from the source.
+        """
+        if self._delivered is None:
+            self._delivered = bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id) \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+        return self._delivered
 
     # stages
     def bronze_counts(self) -> dict[str, int]:
@@ -61,7 +75,7 @@ class Refresh:
         lake = self.lake
         batches = {"customers": lake.bronze_customers, "products": lake.bronze_products,
                    "stock": lake.bronze_stock,
-                   "sales": bronze.bronze_sales(lake.feeds.sale_records, self.run_id)}
+                   "sales": self.delivered_sales()}
         counts = {}
         for name, batch in batches.items():
             if name == "sales":
@@ -91,8 +105,8 @@ class Refresh:
         # and a failure then leaves every silver table as it was.
         for name, clean in cleaners.items():
             if name == "sales":
-                delivered = bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id)
-                self.store.append_unseen(SILVER[name], _stamp(clean(delivered), self.run_id))
+                self.store.append_unseen(SILVER[name],
+                                         _stamp(clean(self.delivered_sales()), self.run_id))
                 counts.append(f"{name}=+{self.store.rows_written[SILVER[name]]}")
                 continue
             _merge_stamped(self.store, SILVER[name], clean(self._bronze_of_run(name)))
@@ -125,6 +139,18 @@ class Refresh:
 
     def run(self) -> list[dict]:
         """Run the stages in order; returns the audit rows this pass appended."""
+        try:
+            return self._run_stages()
+        finally:
+            self.release()
+
+    def release(self) -> None:
+        """Drop the sale records kept for this run."""
+        if self._delivered is not None:
+            self._delivered.unpersist()
+            self._delivered = None
+
+    def _run_stages(self) -> list[dict]:
         logged = []
         for step, stage in (("pipeline_bronze", self.bronze), ("pipeline_silver", self.silver),
                             ("pipeline_gold", self.gold)):

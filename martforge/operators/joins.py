@@ -2,9 +2,10 @@
 
 A side is broadcast only after an aggregate pass has measured the bytes it
 would ship (or the bytes of a table known to be at least as large, such as
-the raw feed it is derived from); otherwise the join stays a shuffle join,
-whose skewed partitions adaptive execution splits. Several tables are
-measured in one job.
+the raw feed it is derived from); several tables are measured in one job.
+Otherwise the join stays a shuffle join; ``hot_key_join`` then routes the
+few keys that hold a large share of the rows through a broadcast of just
+their dimension rows, so no task receives a hot key's rows.
 """
 
 from __future__ import annotations

@@ -2,9 +2,10 @@
 
 Dimensions enter as their current versions, so a customer or product with
 history matches each sale once. Dimension joins broadcast the dimension only
-after measuring it; otherwise they are shuffle joins, whose skewed keys (the
-house account holds a large share of all sales) adaptive execution splits.
-Aggregations reduce sales per product before any join.
+after measuring it; a dimension too large for that is joined with its hot
+keys (the house account holds a large share of all sales) split off to a
+broadcast of just those rows. Aggregations reduce sales per product before
+any join.
 """
 
 from __future__ import annotations

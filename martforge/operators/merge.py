@@ -2,10 +2,10 @@
 
 ``merge_by_hash`` is the raw-layer load: records are identified by their
 content fingerprint, so an identical record collapses into one row, an edited
-record becomes a new row and nothing is ever deleted. ``merge_by_key`` is an
-upsert on a business key. Both are a single full outer join on the key, so
-each side is shuffled once and the result does not depend on how often a
-batch is replayed.
+record becomes a new row and nothing is ever deleted; it is one full outer
+join on the fingerprint, so each side is shuffled once. ``merge_by_key`` is
+an upsert on a business key: the target rows whose key the batch lacks, plus
+the batch. Neither result depends on how often a batch is replayed.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def collapse_records(df: DataFrame, key: str = HASH, load_col: str | None = LOAD
     return df.groupBy(*group_cols).agg(F.max(load_col).alias(load_col)).select(*df.columns)
 
 
-def _align(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
+def align_columns(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
     have = set(df.columns)
     out = []
     for c in columns:
@@ -39,7 +39,7 @@ def _align(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFram
     return df.select(*out)
 
 
-def _common_types(target: DataFrame, batch: DataFrame) -> dict[str, str]:
+def common_types(target: DataFrame, batch: DataFrame) -> dict[str, str]:
     """Types to cast to where the two sides disagree.
 
     Numeric columns widen (an integer column meeting a DOUBLE one becomes
@@ -79,9 +79,9 @@ def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
     if target is None:
         return batch
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-    types = _common_types(target, batch)
-    t = _align(target, columns, types).alias("t")
-    b = _align(batch, columns, types).alias("b")
+    types = common_types(target, batch)
+    t = align_columns(target, columns, types).alias("t")
+    b = align_columns(batch, columns, types).alias("b")
     joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full_outer")
     out = []
     for c in columns:
@@ -103,8 +103,8 @@ def merge_by_key(target: DataFrame | None, batch: DataFrame, keys: list[str]) ->
     if target is None:
         return batch
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-    types = _common_types(target, batch)
-    t = _align(target, columns, types)
-    b = _align(batch, columns, types)
+    types = common_types(target, batch)
+    t = align_columns(target, columns, types)
+    b = align_columns(batch, columns, types)
     kept = t.join(b.select(*keys), keys, "left_anti")
     return kept.unionByName(b).select(*columns)

@@ -32,14 +32,14 @@ def _json_text(expr: str) -> str:
             f"""lambda c: {_ESCAPE_CHAR}), '') || '"') END""")
 
 
-def _value(name: str, kind: str) -> str:
+def json_field(name: str, kind: str) -> str:
     col = f'"{name}"'
     text = _json_text(col) if kind == "text" else f"CAST({col} AS VARCHAR)"
     return f"""'"{name}": ' || coalesce({text}, 'null')"""
 
 
 def _hash(fields: dict[str, str]) -> str:
-    parts = ", ".join(_value(n, fields[n]) for n in sorted(fields))
+    parts = ", ".join(json_field(n, fields[n]) for n in sorted(fields))
     return f"md5('{{' || concat_ws(', ', {parts}) || '}}')"
 
 
@@ -57,7 +57,7 @@ def _capitalize(col: str) -> str:
     return f"CASE WHEN {col} IS NULL THEN NULL ELSE upper(left({col}, 1)) || lower(substr({col}, 2)) END"
 
 
-_BIRTH = ("CASE WHEN regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+BIRTH_DATE = ("CASE WHEN regexp_full_match(birth_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
           "THEN try_strptime(birth_date, '%Y-%m-%d') END")
 
 BRONZE_CUSTOMERS = f"""
@@ -90,7 +90,7 @@ CONTENT_HASH = f"""
 SELECT pull_id, customer_id, {_hash(CUSTOMER)} AS hash_key FROM customer_pulls"""
 
 SILVER_CUSTOMERS = f"""
-SELECT customer_id, customer, email, gender, {_BIRTH} AS birth_date,
+SELECT customer_id, customer, email, gender, {BIRTH_DATE} AS birth_date,
        {_capitalize('region')} AS region, neighborhood, hash_key, _load_id
 FROM ({BRONZE_CUSTOMERS}) b"""
 
@@ -126,7 +126,7 @@ SELECT region, {_capitalize('region')} AS cleaned, count(*) AS rows
 FROM customer_pulls WHERE region IS NOT NULL GROUP BY region"""
 
 PARSE_BIRTH_DATES = f"""
-SELECT birth_date, CAST({_BIRTH} AS DATE) AS parsed, count(*) AS rows
+SELECT birth_date, CAST({BIRTH_DATE} AS DATE) AS parsed, count(*) AS rows
 FROM customer_pulls GROUP BY birth_date"""
 
 GOLD_SALES = f"""
@@ -436,7 +436,7 @@ def _quality(source: str, column: str) -> str:
     blank = (f"count(*) FILTER (WHERE regexp_matches({col}, {_BLANK}))"
              if column in _TEXT_COLUMNS else "0")
     if column == "birth_date":
-        bad = f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({_BIRTH}) IS NULL)"
+        bad = f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({BIRTH_DATE}) IS NULL)"
     elif column == "last_update_timestamp":
         bad = f"count(*) FILTER (WHERE {col} IS NOT NULL AND TRY_CAST({col} AS TIMESTAMPTZ) IS NULL)"
     else:

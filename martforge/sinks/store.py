@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from martforge.operators.merge import (
     HASH,
     LOAD,
-    _align,
-    _common_types,
+    align_columns,
+    common_types,
     merge_by_hash,
     merge_by_key,
 )
@@ -41,8 +41,8 @@ def _union_widened(parts: list[DataFrame]) -> DataFrame:
     table = parts[0]
     for frame in parts[1:]:
         columns = list(dict.fromkeys([*table.columns, *frame.columns]))
-        types = _common_types(table, frame)
-        table = _align(table, columns, types).unionByName(_align(frame, columns, types))
+        types = common_types(table, frame)
+        table = align_columns(table, columns, types).unionByName(align_columns(frame, columns, types))
     return table
 
 
@@ -128,8 +128,8 @@ class TableStore:
         fresh = batch if existing is None else batch.join(
             existing.select(key), key, "left_anti")
         if existing is not None:
-            types = _common_types(existing, fresh)
-            fresh = _align(fresh, fresh.columns, {c: t for c, t in types.items()
+            types = common_types(existing, fresh)
+            fresh = align_columns(fresh, fresh.columns, {c: t for c, t in types.items()
                                                    if t != "string"})
         number = self._next_version(name)
         observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")

@@ -80,3 +80,11 @@ def test_missing_list_is_empty_but_bad_file_fails(spark):
     bad = _write(folder, "customer.csv", "customer_id,customer_name\nnot-a-number,Ann\n")
     with pytest.raises(Exception):
         read_customer_list(spark, bad).collect()
+
+
+def test_command_line_lists_the_jobs():
+    from martforge.__main__ import job_names
+
+    names = job_names()
+    assert {"gold_sales", "full_refresh", "register_sales", "price_drift"} <= set(names)
+    assert not any(n.startswith("_") for n in names)

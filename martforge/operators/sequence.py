@@ -21,12 +21,6 @@ _PID = "__pid"
 _MID = "__mid"
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def global_row_number(df: DataFrame, order: list[Column], name: str,
                       partitions: int | None = None, start: int = 1) -> DataFrame:
     """Add ``name``: consecutive numbers from ``start`` in the given ``order``.
@@ -36,8 +30,11 @@ def global_row_number(df: DataFrame, order: list[Column], name: str,
     was split.
     """
     spark = df.sparkSession
-    n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count, adaptive execution may merge small ranges;
+    # it only ever merges neighbouring ranges, so partition order holds.
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    tagged = (ranged.sortWithinPartitions(*order)
               .withColumn(_PID, F.spark_partition_id())
               .withColumn(_MID, F.monotonically_increasing_id()))
     path = scratch_dir(spark, "rownum")

@@ -20,8 +20,7 @@ def export_csv(df: DataFrame, order: list[Column], folder: str, file_name: str)
     """Write ``df`` sorted by ``order`` to ``folder/file_name``; returns its path."""
     spark: SparkSession = df.sparkSession
     checkpoint_root(spark)
-    partitions = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    ordered = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     staging = f"{folder.rstrip('/')}/_staging"
     ordered.coalesce(1).write.options(**CSV_OPTIONS).mode("errorifexists").csv(staging)
     jvm = spark.sparkContext._jvm

@@ -511,6 +511,7 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("amount", QUANTILES, 10000).alias("__v"),
         F.count(F.lit(1)).alias("rows"))
     qs = F.array(*[F.lit(q) for q in QUANTILES])
-    return per.select("category", "rows", F.posexplode(qs).alias("__i", "q")).join(
-        per.select("category", "__v"), "category").select(
-        "category", "q", F.element_at("__v", F.col("__i") + 1).alias("value"), "rows")
+    pairs = F.transform(qs, lambda q, i: F.struct(
+        q.alias("q"), F.element_at("__v", i + 1).alias("value")))
+    return per.select("category", "rows", F.inline(pairs)).select("category", "q", "value",
+                                                                  "rows")

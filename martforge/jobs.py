@@ -229,11 +229,12 @@ def orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_sale_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale ids taken by more than one distinct record."""
     sales = Feeds(spark, data_dir).sale_records
-    records = reports.distinct_sales(sales).groupBy("sale_id").agg(
-        F.count(F.lit(1)).alias("records"))
-    rows = sales.groupBy("sale_id").agg(F.count(F.lit(1)).alias("rows"))
-    return records.where(F.col("records") >= 2).join(rows, "sale_id") \
-        .select("sale_id", "records", "rows")
+    # One aggregation: the whole record as a struct counts distinct records
+    # (nulls inside equal), next to the raw row count.
+    record = F.struct(*SALE_FIELDS)
+    return (sales.groupBy("sale_id")
+            .agg(F.countDistinct(record).alias("records"), F.count(F.lit(1)).alias("rows"))
+            .where(F.col("records") >= 2).select("sale_id", "records", "rows"))
 
 
 # ---------------------------------------------------------------- reports

@@ -190,6 +190,8 @@ def _missed_links(members: DataFrame, size: int, percent: int) -> DataFrame:
     largest = (sizes.join(shape, "neighbourhood").where("n = top").groupBy("neighbourhood")
                .agg(F.min("component").alias("largest"), F.first("total").alias("total"),
                     F.first("top").alias("top")))
+    # One row per neighbourhood: broadcast while small, so that none is gathered in a task.
+    largest = bounded_broadcast(materialize(largest, "near-largest"))
     rows = members.join(largest, "neighbourhood").select(
         "neighbourhood", F.struct("component", "odd", "text").alias("doc"),
         (F.col("component") != F.col("largest")).alias("outside"),

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(?i:nan|inf|infinity)$"
+_WHOLE = r"^[+-]?[0-9]+$"
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -13,7 +15,8 @@ def strict_double(col: Column, dtype: T.DataType, name: str) -> Column:
     """Cast to DOUBLE; non-numeric text raises an error, nulls stay null."""
     if isinstance(dtype, (*_INTEGRAL, T.FloatType, T.DoubleType, T.DecimalType)):
         return col.cast("double")
-    converted = col.cast("string").try_cast("double")
+    text = F.trim(col.cast("string"))
+    converted = F.when(text.rlike(_NUMBER), text.try_cast("double"))
     return F.when(col.isNull(), F.lit(None).cast("double")).when(
         converted.isNull(),
         F.raise_error(F.concat(F.lit(f"{name}: not a number: "), col.cast("string")))
@@ -23,16 +26,21 @@ def strict_double(col: Column, dtype: T.DataType, name: str) -> Column:
 def strict_long(col: Column, dtype: T.DataType, name: str) -> Column:
     """Cast to BIGINT; a fraction such as 2.7 or non-numeric text raises an error.
 
-    No rounding or truncation ever happens; nulls stay null.
+    No rounding or truncation ever happens: text is read as an integer, never
+    by way of a double. Nulls stay null.
     """
     if isinstance(dtype, _INTEGRAL):
         return col.cast("long")
-    as_double = col.cast("double") if isinstance(
-        dtype, (T.FloatType, T.DoubleType, T.DecimalType)) else col.cast("string").try_cast(
-        "double")
-    whole = as_double.isNotNull() & (as_double == F.floor(as_double)) & (
-        F.abs(as_double) < 9.2e18)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        number = col.cast("double")
+        fits = (number == F.floor(number)) & (number >= -(2.0 ** 63)) & (number < 2.0 ** 63)
+        converted = F.when(fits, number.cast("long"))
+    elif isinstance(dtype, T.DecimalType):
+        converted = F.when(col == F.floor(col), col.try_cast("long"))
+    else:
+        text = F.trim(col.cast("string"))
+        converted = F.when(text.rlike(_WHOLE), text.try_cast("long"))
     return F.when(col.isNull(), F.lit(None).cast("long")).when(
-        whole, F.floor(as_double).cast("long")
-    ).otherwise(F.raise_error(
-        F.concat(F.lit(f"{name}: not a 64-bit integer: "), col.cast("string"))).cast("long"))
+        converted.isNull(), F.raise_error(F.concat(
+            F.lit(f"{name}: not a 64-bit integer: "), col.cast("string"))).cast("long")
+    ).otherwise(converted)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # The shop's local time zone; sale dates are stored as its wall-clock text.
 SHOP_TIME_ZONE = "Europe/Berlin"
 
+_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?"
+            r" ?(Z|[+-][0-9]{2}:?[0-9]{2})$")
 _MICROS_PER_SECOND = 1_000_000
 _SECONDS_PER_DAY = 86_400
 
@@ -31,9 +33,10 @@ def parse_instant(text: Column) -> Column:
     """TIMESTAMP from ISO-8601 text with ``Z`` or a numeric offset.
 
     Accepts ``2024-07-18T11:37:11Z``, ``2024-07-28T20:48:02.000Z`` and
-    ``2024-08-18 05:49:14+00:00``; null or unparsable text gives null.
+    ``2024-08-18 05:49:14+00:00``. Null, and text without a full date, time and
+    offset (``2024``, ``12:30``), give null.
     """
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(_INSTANT), text.try_cast("timestamp"))
 
 
 def local_epoch_seconds(instant: Column, zone: str = SHOP_TIME_ZONE) -> Column:

@@ -89,8 +89,22 @@ def json_value_sql(expr: str, dtype: T.DataType) -> str:
     return json_string_sql(f"CAST({expr} AS STRING)")
 
 
+def _declared_value_sql(expr: str, dtype: T.DataType, declared: T.DataType | None) -> str:
+    """As ``json_value_sql``; a whole number of a declared integer field has no fraction.
+
+    One fractional value in a load turns its whole column into DOUBLE. The other
+    records of the column keep their text, and so their fingerprint.
+    """
+    value = json_value_sql(expr, dtype)
+    if isinstance(declared, T.IntegralType) and isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return (f"CASE WHEN {expr} = floor({expr}) AND abs({expr}) < 9007199254740992 "
+                f"THEN CAST(CAST({expr} AS BIGINT) AS STRING) ELSE {value} END")
+    return value
+
+
 def record_json_sql(schema: T.StructType, fields: list[str],
-                    optional: list[str] | None = None) -> str:
+                    optional: list[str] | None = None,
+                    declared: T.StructType | None = None) -> str:
     """SQL for the canonical JSON text of the record formed by ``fields``.
 
     ``fields`` always appear, a null written as ``null``. ``optional`` fields
@@ -99,10 +113,11 @@ def record_json_sql(schema: T.StructType, fields: list[str],
     """
     optional = [f for f in (optional or []) if f not in fields]
     types = {f.name: f.dataType for f in schema.fields}
+    wanted = {f.name: f.dataType for f in declared.fields} if declared else {}
     parts = []
     for name in sorted([*fields, *optional]):
         label = json.dumps(name).replace("'", "\\'")
-        value = json_value_sql(_quote(name), types[name])
+        value = _declared_value_sql(_quote(name), types[name], wanted.get(name))
         if name in optional:
             parts.append(f"concat('{label}: ', {value})")
         else:
@@ -125,6 +140,8 @@ def record_json(df: DataFrame, fields: list[str], optional: list[str] | None = N
     return F.expr(record_json_sql(df.schema, fields, optional))
 
 
-def content_hash(df: DataFrame, fields: list[str], optional: list[str] | None = None) -> Column:
+def content_hash(df: DataFrame, fields: list[str], optional: list[str] | None = None,
+                 declared: T.StructType | None = None) -> Column:
     """Lower-case hex MD5 of the record's canonical JSON text (UTF-8)."""
-    return F.expr(f"md5(CAST({record_json_sql(df.schema, fields, optional)} AS BINARY))")
+    text = record_json_sql(df.schema, fields, optional, declared)
+    return F.expr(f"md5(CAST({text} AS BINARY))")

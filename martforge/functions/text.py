@@ -20,7 +20,7 @@ def capitalize(col: Column) -> Column:
     first = F.substring(col, 1, 1)
     raised = F.upper(first)
     head = F.when(F.char_length(raised) == 1, raised).otherwise(first)
-    tail = F.lower(F.replace(F.substring(col, 2, 1 << 30), F.lit("İ"), F.lit("i")))
+    tail = F.lower(F.replace(F.substring(col, F.lit(2), F.char_length(col)), F.lit("İ"), F.lit("i")))
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(F.concat(head, tail))
 
 

@@ -126,9 +126,24 @@ def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bronze sales with the sales schema enforced."""
-    return _written(spark, "silver/sales", Lake(spark, data_dir).silver_sales.select(
-        "sale_id", "customer_id", "product_id", "quantity", "price", "sale_date", "hash_key"))
+    """Bronze sales with the sales schema enforced.
+
+    A value that does not convert fails the job and leaves an ERROR row in the
+    load audit of its store.
+    """
+    return write_silver_sales(TableStore(spark, scratch_dir(spark, "silver-sales")),
+                              Lake(spark, data_dir).silver_sales)
+
+
+def write_silver_sales(store: TableStore, sales: DataFrame) -> DataFrame:
+    """Merge cleaned sales into ``silver/sales``; log a failure before raising it."""
+    try:
+        return store.merge_hash("silver/sales", sales.select(
+            "sale_id", "customer_id", "product_id", "quantity", "price", "sale_date", "hash_key"),
+            load_col=None, collapsed=True)
+    except Exception as error:
+        AuditLog(store).log("silver_sales", "ERROR", str(error) or type(error).__name__)
+        raise
 
 
 def silver_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,11 +450,11 @@ def late_sales_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_sales_backfill(Feeds(spark, data_dir).sale_records)
 
 
-def sku_stock_runout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days of cover per SKU at the recent sales rate."""
+def sku_stock_runout(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Days of cover per SKU at the sales rate of the 90 days up to ``as_of``."""
     lake = Lake(spark, data_dir)
     return analytics.sku_stock_runout(lake.gold_stock_totals, lake.silver_sales,
-                                      lake.product_dimension)
+                                      lake.product_dimension, as_of)
 
 
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:

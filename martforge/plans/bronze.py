@@ -11,10 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.functions import content_hash, normalized_names
 from martforge.operators.merge import HASH, LOAD, collapse_records
-from martforge.schemas import CUSTOMER_FIELDS, PRODUCT_FIELDS, SALE_FIELDS, STOCK_FIELDS
+from martforge.schemas import (CUSTOMER_FIELDS, CUSTOMER_RECORD, PRODUCT_FIELDS, PRODUCT_RECORD,
+                               SALE_FIELDS, SALE_RECORD, STOCK_FIELDS, STOCK_RECORD)
+
+# Columns that describe a load, not a record.
+LOAD_STAMPS = ("pull_id", "pulled_at", "scan_id")
 
 
 def fingerprint(raw: DataFrame, fields: list[str], optional: list[str] | None = None,
@@ -35,39 +40,43 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 
 def bronze_table(raw: DataFrame, fields: list[str], load_col: str | None,
-                 optional: list[str] | None = None) -> DataFrame:
+                 optional: list[str] | None = None,
+                 declared: T.StructType | None = None) -> DataFrame:
     """One row per distinct raw record, names normalised, with hash and load.
 
     Records are collapsed on their raw fields first (nulls equal, byte-exact)
     and fingerprinted afterwards: the fingerprint is a function of the
     fields, so this yields the same rows while hashing each distinct record
     once, and a job that never reads ``hash_key`` skips hashing entirely.
+    Columns beyond ``fields`` are kept too (all but load stamps, or only those
+    named in ``optional``); a record that leaves them null keeps its old hash.
     """
-    optional = [c for c in (optional or []) if c in raw.columns and c not in fields]
+    extra = raw.columns if optional is None else optional
+    optional = [c for c in extra if c in raw.columns and c not in (*fields, *LOAD_STAMPS)]
     cols = [F.col(f"`{c}`") for c in [*fields, *optional]]
     if load_col is not None:
         cols.append(F.col(load_col).cast("long").alias(LOAD))
     collapsed = collapse_records(raw.select(*cols), HASH, LOAD if load_col else None)
-    hashed = collapsed.withColumn(HASH, content_hash(collapsed, fields, optional))
+    hashed = collapsed.withColumn(HASH, content_hash(collapsed, fields, optional, declared))
     order = [*fields, *optional, HASH] + ([LOAD] if load_col else [])
     return normalize_columns(hashed.select(*[F.col(f"`{c}`") for c in order]))
 
 
 def bronze_customers(customer_pulls: DataFrame, optional: list[str] | None = None) -> DataFrame:
-    return bronze_table(customer_pulls, CUSTOMER_FIELDS, "pull_id", optional)
+    return bronze_table(customer_pulls, CUSTOMER_FIELDS, "pull_id", optional, CUSTOMER_RECORD)
 
 
 def bronze_products(product_pulls: DataFrame) -> DataFrame:
-    return bronze_table(product_pulls, PRODUCT_FIELDS, "pull_id")
+    return bronze_table(product_pulls, PRODUCT_FIELDS, "pull_id", declared=PRODUCT_RECORD)
 
 
 def bronze_stock(stock_docs: DataFrame) -> DataFrame:
-    return bronze_table(stock_docs, STOCK_FIELDS, "scan_id")
+    return bronze_table(stock_docs, STOCK_FIELDS, "scan_id", declared=STOCK_RECORD)
 
 
 def bronze_sales(sale_records: DataFrame, load_id: int | None = None) -> DataFrame:
     """The operational sales table as one load; each distinct record once."""
-    table = bronze_table(sale_records, SALE_FIELDS, None)
+    table = bronze_table(sale_records, SALE_FIELDS, None, declared=SALE_RECORD)
     if load_id is not None:
         table = table.withColumn(LOAD, F.lit(load_id).cast("long"))
     return table

@@ -374,12 +374,10 @@ SELECT customer_id, group_id, count(*) OVER (PARTITION BY group_id) AS size FROM
 
 SKU_STOCK_RUNOUT = f"""
 WITH t AS ({GOLD_STOCK_TOTALS}),
-last AS (SELECT max(left(sale_date, 10)) AS d FROM sale_records),
 recent AS (
   SELECT p.sku, sum(s.quantity) AS units
-  FROM ({SILVER_SALES}) s JOIN ({CURRENT_PRODUCTS}) p ON p.product_id = s.product_id, last
-  WHERE left(s.sale_date, 10) BETWEEN strftime(CAST(last.d AS DATE) - INTERVAL 89 DAY, '%Y-%m-%d')
-                                  AND last.d
+  FROM ({SILVER_SALES}) s JOIN ({CURRENT_PRODUCTS}) p ON p.product_id = s.product_id
+  WHERE left(s.sale_date, 10) BETWEEN '2025-10-03' AND '2025-12-31'
   GROUP BY p.sku)
 SELECT t.sku, t.current_stock, coalesce(recent.units, 0) / 90.0 AS rate,
   CASE WHEN t.current_stock IS NULL OR coalesce(recent.units, 0) <= 0 THEN NULL

@@ -130,7 +130,8 @@ class Refresh:
             stock_mart = gold.gold_stock_totals(s_sales, products,
                                                 current.current_stock_per_warehouse(s_stock))
         unsold = gold.gold_unsold_products(s_prod, s_sales)
-        self.store.merge_hash(GOLD["sales"], sales_mart, HASH, None, collapsed=True)
+        # An upsert: attributes of a customer or product that changed since win.
+        self.store.merge_key(GOLD["sales"], sales_mart, [HASH])
         self.store.merge_key(GOLD["stock"], stock_mart, ["sku"])
         self.store.replace(GOLD["unsold"], unsold)
         rows = self.store.rows_written
@@ -165,15 +166,17 @@ class Refresh:
                     if attempt + 1 < self.attempts and self.pause_seconds:
                         time.sleep(self.pause_seconds)
             if error is not None:
-                logged.append(self.audit.log(step, "ERROR", str(error).splitlines()[0][:1000]))
+                logged.append(self.audit.log(step, "ERROR", str(error) or type(error).__name__))
                 break
             logged.append(self.audit.log(step, "SUCCESS", message))
         return logged
 
 
 def next_run_id(store: TableStore) -> int:
-    """Run ids increase by one per refresh of a store."""
-    table = store.read(BRONZE["sales"])
-    if table is None or RUN not in table.columns:
-        return 1
-    return int(table.agg(F.max(RUN)).first()[0] or 0) + 1
+    """Run ids increase by one per refresh of a store.
+
+    Every run stamps the dimension records it sees, also when nothing is new.
+    """
+    tables = [store.read(name) for name in BRONZE.values()]
+    return 1 + max([0, *[int(t.agg(F.max(RUN)).first()[0] or 0) for t in tables
+                         if t is not None and RUN in t.columns]])

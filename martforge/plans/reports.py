@@ -155,19 +155,22 @@ def price_drift(sale_records: DataFrame, price_list: DataFrame) -> DataFrame:
     the smallest listed price of the product (the one the order form uses);
     ``drift`` is the mean sold price relative to it, minus one (null without a
     positive list price). ``above`` and ``below`` count sale records charged
-    more or less than the list price. The list prices (one row per product)
-    join the sales before a single aggregation.
+    more or less than the list price. Sales are counted per product and price
+    first, so the list prices join a table of distinct prices.
     """
     listed = price_list.groupBy("product_id").agg(F.min("price").alias("list_price"))
     sold = (distinct_sales(sale_records)
             .where(F.col("product_id").isNotNull() & F.col("price").isNotNull())
+            .groupBy("product_id", "price").agg(F.count(F.lit(1)).alias("n"))
             .join(listed, "product_id", "left"))
     per_product = sold.groupBy("product_id").agg(
-        F.first("list_price").alias("list_price"), F.count(F.lit(1)).alias("sales"),
-        F.avg("price").alias("mean_price"), F.min("price").alias("min_price"),
+        F.first("list_price").alias("list_price"), F.sum("n").alias("sales"),
+        (F.sum(F.col("price") * F.col("n")) / F.sum("n")).alias("mean_price"), F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.count(F.when(F.col("price") > F.col("list_price"), 1)).alias("above"),
-        F.count(F.when(F.col("price") < F.col("list_price"), 1)).alias("below"))
+        F.coalesce(F.sum(F.when(F.col("price") > F.col("list_price"), F.col("n"))), F.lit(0))
+        .alias("above"),
+        F.coalesce(F.sum(F.when(F.col("price") < F.col("list_price"), F.col("n"))), F.lit(0))
+        .alias("below"))
     drift = F.when(F.col("list_price") > 0, F.col("mean_price") / F.col("list_price") - 1)
     return per_product.select("product_id", "list_price", "sales", "mean_price", "min_price",
                               "max_price", drift.alias("drift"), "above", "below")

@@ -457,6 +457,13 @@ def sku_stock_runout(spark: SparkSession, data_dir: str, as_of: str = "2025-12-3
                                       lake.product_dimension, as_of)
 
 
+def sales_at_time_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched sales with the attributes that held when each sale was made."""
+    lake = Lake(spark, data_dir)
+    return reports.sales_at_time_of_sale(lake.gold_sales, lake.feeds.customer_pulls,
+                                         lake.feeds.product_pulls)
+
+
 def stock_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per SKU, warehouse and scan with the change since the previous scan."""
     return analytics.stock_movements(Feeds(spark, data_dir).stock_docs)

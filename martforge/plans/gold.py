@@ -142,3 +142,23 @@ def oversold_skus(stock_totals: DataFrame, products: DataFrame) -> DataFrame:
     ranked = global_row_number(short, [F.col("shortfall").desc(), F.col("sku").asc()], "rank")
     return ranked.withColumn("rank", F.col("rank").cast("int")).select(
         "sku", "product", "category", "amount", "current_stock", "shortfall", "rank")
+
+
+def change_feed(before: DataFrame, after: DataFrame, key: str = "hash_key") -> DataFrame:
+    """Rows of ``after`` that ``before`` lacks or holds with other values.
+
+    Returns ``after``'s columns plus ``change`` (``insert`` or ``update``) and
+    ``changed_columns`` in alphabetical order, null for inserts. Both tables
+    hold one row per ``key``; nulls are equal.
+    """
+    values = sorted(c for c in after.columns if c != key and not c.startswith("_"))
+    old = before.select(F.col(key).alias("__key"), F.struct(
+        *[c for c in values if c in before.columns]).alias("__old"))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"__old.{c}")), F.lit(c)) if c in before.columns
+               else F.when(F.col(c).isNotNull(), F.lit(c)) for c in values]
+    joined = after.join(old, F.col(key) == F.col("__key"), "left")
+    changed = joined.withColumn("change", F.when(F.col("__key").isNull(), "insert")
+                                .otherwise("update")).withColumn(
+        "changed_columns", F.when(F.col("__key").isNotNull(), F.array_compact(F.array(*differs))))
+    return changed.where(F.col("changed_columns").isNull() | (F.size("changed_columns") > 0)
+                         ).drop("__key", "__old")

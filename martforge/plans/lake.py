@@ -22,11 +22,14 @@ HOT_SHARE = 0.01
 
 
 class Lake:
-    """Bronze, silver, current and gold tables derived from one feed folder."""
+    """Bronze, silver, current and gold tables derived from one set of feeds.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``given`` replaces feeds of the folder by DataFrames from any source.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **given: DataFrame):
         self.spark = spark
-        self.feeds = Feeds(spark, data_dir)
+        self.feeds = Feeds(spark, data_dir, **given)
         self._decided: dict[str, DataFrame] = {}
         self._broadcast: dict[str, bool] = {}
 

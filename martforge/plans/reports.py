@@ -7,11 +7,15 @@ partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martforge.functions import parse_birth_date, parse_instant
+from martforge.functions import (capitalize, content_hash, parse_birth_date, parse_instant,
+                                 wall_clock_text)
+from martforge.operators.joins import broadcast_within_limit
 from martforge.operators.topk import top_k_per_group
+from martforge.schemas import CUSTOMER_FIELDS, CUSTOMER_RECORD, PRODUCT_FIELDS, PRODUCT_RECORD
 
 
 def sales_by_category_month(gold_sales: DataFrame) -> DataFrame:
@@ -174,3 +178,51 @@ def price_drift(sale_records: DataFrame, price_list: DataFrame) -> DataFrame:
     drift = F.when(F.col("list_price") > 0, F.col("mean_price") / F.col("list_price") - 1)
     return per_product.select("product_id", "list_price", "sales", "mean_price", "min_price",
                               "max_price", drift.alias("drift"), "above", "below")
+
+
+def _history(pulls: DataFrame, key: str, fields: list[str], values: dict[str, Column],
+             record: T.StructType) -> DataFrame:
+    """Per ``key``, its versions in order of pull time: one row, however many sales.
+
+    Of several records in one pull the one with the largest fingerprint counts.
+    """
+    hashed = pulls.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("__id"), wall_clock_text(F.col("pulled_at")).alias("since"),
+        content_hash(pulls, fields, declared=record).alias("hash"),
+        F.struct(*[v.alias(n) for n, v in values.items()]).alias("values"))
+    picked = hashed.groupBy("__id", "since").agg(F.max_by("values", "hash").alias("values"))
+    return picked.groupBy("__id").agg(F.sort_array(F.collect_list(F.struct("since", "values")))
+                                      .alias("__versions"))
+
+
+def sales_at_time_of_sale(gold_sales: DataFrame, customer_pulls: DataFrame,
+                          product_pulls: DataFrame) -> DataFrame:
+    """Sales with region, category, brand and model year as they stood at the sale.
+
+    The latest record pulled by the sale's wall-clock time counts; before the
+    first pull the first one does, and for a sale without a date the last.
+    ``restated`` marks rows that differ from the mart's current attributes.
+    """
+    customers = _history(customer_pulls, "customer_id", CUSTOMER_FIELDS,
+                         {"region": capitalize(F.col("region"))}, CUSTOMER_RECORD)
+    products = _history(product_pulls, "product_id", PRODUCT_FIELDS,
+                        {"category": capitalize(F.col("category")), "brand": F.col("brand"),
+                         "model_year": F.col("model_year")}, PRODUCT_RECORD)
+    customers, products = broadcast_within_limit([customers, products],
+                                                 [customer_pulls, product_pulls])
+    versions = F.col("__versions")
+    known = F.filter(versions, lambda v: F.col("sale_date").isNull()
+                     | (v["since"] <= F.col("sale_date")))
+    then = F.coalesce(F.try_element_at(known, F.lit(-1)), F.try_element_at(versions, F.lit(1)))
+    with_region = (gold_sales.join(customers, F.col("customer_id") == F.col("__id"))
+                   .withColumn("__c", then["values"]).drop("__id", "__versions"))
+    both = (with_region.join(products, F.col("product_id") == F.col("__id"))
+            .withColumn("__p", then["values"]))
+    at_sale = {"region": F.col("__c.region"), "category": F.col("__p.category"),
+               "brand": F.col("__p.brand"), "model_year": F.col("__p.model_year")}
+    same = F.lit(True)
+    for name, value in at_sale.items():
+        same = same & F.col(name).eqNullSafe(value)
+    return both.select("hash_key", "customer_id", "product_id", "sale_date",
+                       *[v.alias(n) for n, v in at_sale.items()], "amount",
+                       (~same).alias("restated"))

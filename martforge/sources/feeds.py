@@ -24,13 +24,25 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Feeds:
-    """The raw feeds of one data folder, read on first use."""
+    """The raw feeds of a job: given DataFrames, or tables of a folder read on first use.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    Any feed can come from elsewhere by name, such as landed API responses
+    (``customer_pulls=read_api_json(...)``), a document export or a JDBC scan.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str | None = None, **given: DataFrame):
+        unknown = given.keys() - set(FEED_NAMES)
+        if unknown:
+            raise ValueError(f"no such feeds: {', '.join(sorted(unknown))}")
         self.spark = spark
         self.data_dir = data_dir
+        self.given = given
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
+        if self.data_dir is None:
+            raise ValueError(f"feed {name} was not given, and there is no folder to read it from")
         return read_feed(self.spark, self.data_dir, name)
 
     @cached_property

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martforge import jobs
 from martforge.functions.casts import strict_double, strict_long
 from martforge.functions.dates import parse_instant
-from martforge.plans import analytics, bronze
+from martforge.plans import analytics, bronze, gold, reports
 from martforge.plans.lake import Lake
 from martforge.plans.refresh import Refresh, next_run_id
 from martforge.session import scratch_dir
@@ -75,9 +75,9 @@ def test_replay_after_a_crash_between_any_two_writes(spark, small_dir):
 
 
 def test_second_refresh_brings_changed_attributes(spark, small_dir):
-    early, late = Lake(spark, small_dir), Lake(spark, small_dir)
-    for name in ("customer_pulls", "product_pulls"):
-        early.feeds.__dict__[name] = getattr(late.feeds, name).where("pull_id <= 6")
+    late = Lake(spark, small_dir)
+    early = Lake(spark, small_dir, **{name: getattr(late.feeds, name).where("pull_id <= 6")
+                                      for name in ("customer_pulls", "product_pulls")})
     store = TableStore(spark, scratch_dir(spark, "changed-test"))
     for expected, lake in ((1, early), (2, late)):
         assert next_run_id(store) == expected
@@ -155,3 +155,38 @@ def test_runout_and_forecast_by_hand(spark):
     assert rows[1].forecast_units == pytest.approx((4 + 8 * 0.5) / 1.5)
     assert (rows[1].last_week_units, rows[1].forecast_week) == (4, dt.date(2025, 1, 27))
     assert rows[3].forecast_units == 0
+
+
+def test_change_feed_by_hand(spark):
+    before = spark.createDataFrame([("a", 1, None), ("b", 2, "x"), ("c", 3, "y")],
+                                   "hash_key string, n int, region string")
+    after = spark.createDataFrame([("a", 1, None), ("b", 5, None), ("d", 3, "y")],
+                                  "hash_key string, n int, region string")
+    got = {r.hash_key: (r.change, r.changed_columns)
+           for r in gold.change_feed(before, after).collect()}
+    assert got == {"b": ("update", ["n", "region"]), "d": ("insert", None)}
+
+
+def test_sales_keep_the_attributes_of_their_time(spark):
+    at = lambda month: dt.datetime(2025, month, 1, 12)
+    customers = spark.createDataFrame(
+        [(1, at(1), 1, "north"), (2, at(3), 1, "SOUTH"), (3, at(5), 1, "south")],
+        "pull_id int, pulled_at timestamp, customer_id bigint, region string")
+    for name in ("customer", "Email", "gender", "birth_date", "neighborhood"):
+        customers = customers.withColumn(name, F.lit(None).cast("string"))
+    products = spark.createDataFrame(
+        [(1, at(2), 7, "tools", "A", 1), (2, at(4), 7, "tools", "B", 1)],
+        "pull_id int, pulled_at timestamp, product_id bigint, category string, brand string, "
+        "model_year bigint")
+    for name in ("product", "sk_u", "sub_category"):
+        products = products.withColumn(name, F.lit(None).cast("string"))
+    mart = spark.createDataFrame(
+        [(d or "none", 1, 7, d, 1.0, "South", "Tools", "B", 1) for d in
+         ("2024-12-31 00:00:00", "2025-03-01 13:00:00", "2025-03-01 12:59:59", "2025-06-01 00:00:00", None)],
+        "hash_key string, customer_id bigint, product_id bigint, sale_date string, amount double, "
+        "region string, category string, brand string, model_year bigint")
+    got = {r.hash_key[:19]: (r.region, r.brand, r.restated) for r in
+           reports.sales_at_time_of_sale(mart, customers, products).collect()}
+    assert got == {"2024-12-31 00:00:00": ("North", "A", True), "2025-03-01 13:00:00": ("South", "A", True),
+                   "2025-03-01 12:59:59": ("North", "A", True),
+                   "2025-06-01 00:00:00": ("South", "B", False), "none": ("South", "B", False)}

@@ -23,7 +23,8 @@ TRAINED_ROLE = "assistant"
 # <|...|>, <s>, </s>, [INST], [/INST], <<SYS>>, <</SYS>>.
 _ESCAPE = r"([<\[])(\\*)(\||/?s>|/?INST\]|</?SYS>>)"
 _UNESCAPE = r"([<\[])\\(\\*)(\||/?s>|/?INST\]|</?SYS>>)"
-ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
+ROLE_NAMES = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"),
+              ("model", "assistant"))
 
 
 @dataclass(frozen=True)
@@ -32,13 +33,15 @@ class Layout:
 
     ``turns`` pairs a role with the fields whose texts form that turn, joined by
     a blank line. ``optional`` fields may be absent. Alternatively ``messages``
-    names an array column and its role and text fields.
+    names an array column and its role and text fields; ``roles`` renames roles
+    of that layout, all others stay as they are.
     """
 
     name: str
     turns: tuple[tuple[str, tuple[str, ...]], ...] = ()
     optional: tuple[str, ...] = ()
     messages: tuple[str, str, str] | None = None
+    roles: tuple[tuple[str, str], ...] = ()
 
     def paths(self) -> list[str]:
         if self.messages:
@@ -49,7 +52,7 @@ class Layout:
 
 LAYOUTS = (
     Layout("messages", messages=("messages", "role", "content")),
-    Layout("conversations", messages=("conversations", "from", "value")),
+    Layout("conversations", messages=("conversations", "from", "value"), roles=ROLE_NAMES),
     Layout("prompt_completion", (("system", ("system",)), ("user", ("prompt",)),
                                  ("assistant", ("completion",))), ("system",)),
     Layout("prompt_response", (("system", ("system",)), ("user", ("prompt",)),
@@ -108,11 +111,12 @@ def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -
 def _turns_of(layout: Layout, missing: tuple[str, ...]) -> Column:
     if layout.messages:
         array, role, text = layout.messages
-        names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
 
         def turn(m: Column) -> Column:
-            said = F.coalesce(m[role].cast("string"), F.lit(""))
-            return F.struct(F.coalesce(names[said], said).alias("role"),
+            said = name = F.coalesce(m[role].cast("string"), F.lit(""))
+            for old, new in layout.roles:
+                name = F.when(said == old, new).otherwise(name)
+            return F.struct(name.alias("role"),
                             F.coalesce(m[text].cast("string"), F.lit("")).alias("text"))
         return F.transform(F.col(f"`{array}`"), turn)
     turns = []

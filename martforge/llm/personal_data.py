@@ -29,11 +29,12 @@ from martforge.llm.sampling import hash_sample
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL_END = re.compile(r"[A-Za-z0-9._%+-]+\Z")
-_IP = re.compile(r"[0-9][0-9]*+(?:\.[0-9]++){3}")
+# The look-behinds keep a search from starting again inside a long run.
+_IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBERS = re.compile(r"[0-9+(][0-9 ().+\[\]-]{5,}[0-9]")
-_SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]+"
+_SPELLED = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\]|@) ?[A-Za-z0-9-]+"
                       r"(?:(?: ?(?:\(dot\)|\[dot\]) ?|\.)[A-Za-z0-9-]+)+")
 _SPELLED_SIGNS = ("(at)", "[at]", " @", "@ ")
 _CUES = (("mail", "contact", "write"), ("ip", "host", "server", "address"),

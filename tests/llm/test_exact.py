@@ -226,6 +226,8 @@ def test_layouts_become_turns(spark):
                        " named_struct('from', 'gpt', 'value', null)) AS conversations")
     row = chat_format.canonical_turns(shared).first()
     assert [tuple(t) for t in row.turns] == [("user", "hi"), ("assistant", "")]
+    rows = spark.createDataFrame([(1, 0, "gpt", "hi")], "conv_id int, turn int, role string, text string")
+    assert "<|im_start|>gpt\n" in chat_format.format_conversations(rows).first().formatted
 
 
 # --- personal data ---------------------------------------------------------------------------
@@ -240,6 +242,11 @@ def test_strict_spans_by_hand():
     assert [card[a:b] for _, a, b in personal_data.strict_spans(card)] == ["4111 1111-11111111"]
 
 
+def test_long_runs_take_linear_time():
+    runs = "1" * 400_000 + "." + "a" * 400_000 + " (at)"
+    assert personal_data.strict_spans(runs) == [] and list(personal_data.proposals(runs)) == []
+
+
 def test_trees_add_what_the_patterns_miss(spark):
     """All addresses and numbers are made up for the test."""
     draw = random.Random(6)

@@ -15,28 +15,53 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import broadcast_within_limit, hot_key_join
 from martforge.operators.sequence import global_row_number
+from martforge.operators.sketches import heavy_hitters
 
 GOLD_SALES_COLUMNS = ["sale_id", "customer_id", "customer", "gender", "region", "sku",
                       "product_id", "product", "category", "sub_category", "brand",
                       "model_year", "quantity", "price", "amount", "sale_date", "hash_key"]
 
 
+# Where a stored row comes from: its load and its own id.
+LINEAGE = ["_load_id", "_row_id"]
+# Share of all sales above which a key counts as hot in a dimension join.
+HOT_SHARE = 0.01
+
 CUSTOMER_ATTRS = ["customer_id", "customer", "gender", "region"]
 PRODUCT_ATTRS = ["product_id", "sku", "product", "category", "sub_category", "brand",
                  "model_year"]
 
 
-def dimension_tables(customers: DataFrame, products: DataFrame, customer_rows: DataFrame,
-                     product_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current customers and products for the sales joins.
+def hot_keys(sales: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+    """Keys holding at least ``share`` of the sales rows (at most 1/share keys)."""
+    return [r[key] for r in heavy_hitters(sales, key, share).collect()]
+
+
+def sized_dimensions(sales: DataFrame, tables: dict[str, DataFrame],
+                     bounds: list[DataFrame | None] | None = None
+                     ) -> tuple[list[DataFrame], list[list]]:
+    """The tables (join key -> one row per key) ready for joins with ``sales``.
+
+    One job measures them, or the ``bounds`` on their sizes. A small one comes back
+    broadcast-hinted; a large one comes with the hot keys of the sales to split off.
+    """
+    sized = broadcast_within_limit(list(tables.values()), bounds)
+    return sized, [hot_keys(sales, key) if ready is table else []
+                   for (key, table), ready in zip(tables.items(), sized)]
+
+
+def dimension_tables(sales: DataFrame, customers: DataFrame, products: DataFrame,
+                     customer_rows: DataFrame, product_rows: DataFrame
+                     ) -> tuple[DataFrame, DataFrame, list[list]]:
+    """Current customers and products for the sales joins, and the hot keys of each.
 
-    Each comes back broadcast-hinted when one job has measured the silver
-    rows it is picked from (an upper bound on its size) within the limit.
+    The silver rows that the current versions are picked from bound their size.
     """
-    cust, prod = broadcast_within_limit(
-        [customers.select(*CUSTOMER_ATTRS), products.select(*PRODUCT_ATTRS)],
+    (cust, prod), hot = sized_dimensions(
+        sales, {"customer_id": customers.select(*CUSTOMER_ATTRS),
+                "product_id": products.select(*PRODUCT_ATTRS)},
         [customer_rows.select(*CUSTOMER_ATTRS), product_rows.select(*PRODUCT_ATTRS)])
-    return cust, prod
+    return cust, prod, hot
 
 
 def gold_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFrame,
@@ -46,16 +71,36 @@ def gold_sales(silver_sales: DataFrame, customers: DataFrame, products: DataFram
     ``customers`` and ``products`` are the current versions, already hinted
     for broadcast by the caller when their measured size allows. When a
     dimension is too large to broadcast, the caller may name its hot keys;
-    their sales then join a broadcast of just those rows.
+    their sales then join a broadcast of just those rows. Load and row ids of
+    the sales are kept where ``silver_sales`` has them.
     """
+    lineage = [c for c in LINEAGE if c in silver_sales.columns]
     cust = customers.select(*CUSTOMER_ATTRS)
     prod = products.select(*PRODUCT_ATTRS)
     sales = silver_sales.select("sale_id", "customer_id", "product_id", "quantity", "price",
-                                "sale_date", "hash_key")
+                                "sale_date", "hash_key", *lineage)
     joined = hot_key_join(sales, cust, "customer_id", hot_customers or [])
     joined = hot_key_join(joined, prod, "product_id", hot_products or [])
     return joined.withColumn("amount", F.col("quantity") * F.col("price")) \
-        .select(*GOLD_SALES_COLUMNS)
+        .select(*GOLD_SALES_COLUMNS, *lineage)
+
+
+def sales_lineage(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The source records behind every row of the sales mart.
+
+    ``sales`` has its load and row ids; ``customers`` and ``products`` are the
+    current versions whose attributes the mart shows.
+    """
+    def source(table: DataFrame, name: str) -> DataFrame:
+        return table.select(f"{name}_id", F.col("hash_key").alias(f"{name}_hash_key"),
+                            F.col("_load_id").alias(f"{name}_load_id"))
+
+    (cust, prod), hot = sized_dimensions(sales, {"customer_id": source(customers, "customer"),
+                                                 "product_id": source(products, "product")})
+    rows = sales.select("customer_id", "product_id", "hash_key", *LINEAGE)
+    joined = hot_key_join(hot_key_join(rows, cust, "customer_id", hot[0]), prod, "product_id", hot[1])
+    return joined.select("hash_key", *LINEAGE, "customer_hash_key", "customer_load_id",
+                         "product_hash_key", "product_load_id")
 
 
 def orphan_sales(silver_sales: DataFrame, customer_ids: DataFrame,
@@ -64,12 +109,15 @@ def orphan_sales(silver_sales: DataFrame, customer_ids: DataFrame,
 
     ``customer_ids`` / ``product_ids`` hold every id any pulled record has.
     """
-    known_c, known_p = broadcast_within_limit(
-        [customer_ids.select("customer_id").distinct().withColumn("__c", F.lit(True)),
-         product_ids.select("product_id").distinct().withColumn("__p", F.lit(True))],
+    sales = silver_sales.select("hash_key", "sale_id", "customer_id", "product_id")
+    (known_c, known_p), hot = sized_dimensions(
+        sales, {"customer_id": customer_ids.select("customer_id").distinct()
+                .withColumn("__c", F.lit(True)),
+                "product_id": product_ids.select("product_id").distinct()
+                .withColumn("__p", F.lit(True))},
         [customer_ids.select("customer_id"), product_ids.select("product_id")])
-    tagged = (silver_sales.select("hash_key", "sale_id", "customer_id", "product_id")
-              .join(known_c, "customer_id", "left").join(known_p, "product_id", "left"))
+    tagged = hot_key_join(hot_key_join(sales, known_c, "customer_id", hot[0], "left"),
+                          known_p, "product_id", hot[1], "left")
     reason = (F.when(F.col("customer_id").isNull(), "null_customer")
               .when(F.col("__c").isNull(), "unknown_customer")
               .when(F.col("product_id").isNull(), "null_product")
@@ -127,7 +175,8 @@ def gold_unsold_products(silver_products: DataFrame, silver_sales: DataFrame) ->
     sold_ids = silver_sales.where(F.col("product_id").isNotNull()).select("product_id").distinct()
     unsold = silver_products.join(sold_ids, "product_id", "left_anti")
     return unsold.select("sku", "product_id", "product", "category", "brand", "model_year",
-                         "hash_key", "_load_id")
+                         "hash_key", "_load_id",
+                         *[c for c in ("_row_id",) if c in silver_products.columns])
 
 
 def oversold_skus(stock_totals: DataFrame, products: DataFrame) -> DataFrame:

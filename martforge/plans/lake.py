@@ -13,13 +13,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from martforge.operators.joins import broadcast_within_limit
-from martforge.operators.sketches import heavy_hitters
 from martforge.plans import bronze, current, gold, silver
 from martforge.sources.feeds import Feeds
 
-# Share of all sales above which a key counts as hot in a dimension join.
-HOT_SHARE = 0.01
-
 
 class Lake:
     """Bronze, silver, current and gold tables derived from one set of feeds.
@@ -114,15 +110,10 @@ class Lake:
         return self._dimensions(("products",))["products"]
 
     # gold
-    def hot_keys(self, key: str, share: float = HOT_SHARE) -> list:
-        """Keys holding at least ``share`` of the sales rows (at most 1/share keys)."""
-        hitters = heavy_hitters(self.silver_sales, key, share)
-        return [r[key] for r in hitters.collect()]
-
     @cached_property
     def gold_sales(self) -> DataFrame:
         dims = self._dimensions(("customers", "products"))
-        hot = {name: (None if self._broadcast[name] else self.hot_keys(key))
+        hot = {name: (None if self._broadcast[name] else gold.hot_keys(self.silver_sales, key))
                for name, key in (("customers", "customer_id"), ("products", "product_id"))}
         return gold.gold_sales(self.silver_sales, dims["customers"], dims["products"],
                                hot["customers"], hot["products"])

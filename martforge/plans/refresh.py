@@ -65,7 +65,8 @@ class Refresh:
         its part from the source.
         """
         if self._delivered is None:
-            self._delivered = bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id) \
+            self._delivered = bronze.row_ids(
+                bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id), "sales") \
                 .persist(StorageLevel.MEMORY_AND_DISK)
         return self._delivered
 
@@ -82,7 +83,8 @@ class Refresh:
                 self.store.append_unseen(BRONZE[name], _stamp(batch, self.run_id))
                 counts[name] = self.store.read(BRONZE[name]).count()
             else:
-                _merge_stamped(self.store, BRONZE[name], _stamp(batch, self.run_id))
+                _merge_stamped(self.store, BRONZE[name], _stamp(
+                    bronze.row_ids(batch, name), self.run_id))
                 counts[name] = self.store.rows_written[BRONZE[name]]
         return counts
 
@@ -121,9 +123,9 @@ class Refresh:
             raise RuntimeError("silver tables are missing")
         s_cust, s_prod, s_stock, s_sales = (t.drop(RUN) for t in (s_cust, s_prod, s_stock,
                                                                    s_sales))
-        customers, products = gold.dimension_tables(
-            current.current_customers(s_cust), current.current_products(s_prod), s_cust, s_prod)
-        sales_mart = gold.gold_sales(s_sales, customers, products)
+        customers, products, hot = gold.dimension_tables(
+            s_sales, current.current_customers(s_cust), current.current_products(s_prod), s_cust, s_prod)
+        sales_mart = gold.gold_sales(s_sales, customers, products, *hot)
         if self.stock_mart == "as_written":
             stock_mart = gold.gold_stock_as_written(s_sales, products, s_stock)
         else:

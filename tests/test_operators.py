@@ -16,7 +16,9 @@ from martforge.operators.sequence import global_row_number
 from martforge.operators.sketches import frequent_items, heavy_hitters
 from martforge.plans import analytics
 from martforge.plans.bronze import bronze_products
+from martforge.plans.gold import hot_keys
 from martforge.plans.lake import Lake
+from tests.conftest import assert_same_rows
 
 
 def test_row_numbers_do_not_depend_on_split(spark, small_dir):
@@ -216,12 +218,17 @@ def test_hot_key_split_join_equals_plain_join(spark, small_dir, monkeypatch):
     plain = Lake(spark, small_dir).gold_sales.collect()
     # Forbid broadcasting whole dimensions: the hot-key split must take over.
     original = joins_module.broadcast_within_limit
-    monkeypatch.setattr("martforge.plans.lake.broadcast_within_limit",
-                        lambda tables, bounds=None, limit=None: original(tables, bounds, 0))
+    orphans, lineage = (job(spark, small_dir).collect()
+                        for job in (jobs.orphan_sales, jobs.gold_sales_lineage))
+    for module in ("lake", "gold"):
+        monkeypatch.setattr(f"martforge.plans.{module}.broadcast_within_limit",
+                            lambda tables, bounds=None, limit=None: original(tables, bounds, 0))
     lake = Lake(spark, small_dir)
     split = lake.gold_sales
-    assert lake.hot_keys("customer_id")
+    assert hot_keys(lake.silver_sales, "customer_id")
     assert sorted(split.collect()) == sorted(plain)
+    assert_same_rows(jobs.orphan_sales(spark, small_dir).collect(), orphans)
+    assert_same_rows(jobs.gold_sales_lineage(spark, small_dir).collect(), lineage)
 
 
 def test_sold_and_unsold_partition_the_catalogue(spark, odd_dir):

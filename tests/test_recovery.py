@@ -88,6 +88,27 @@ def test_second_refresh_brings_changed_attributes(spark, small_dir):
                      late.gold_sales.select(*columns).collect())
 
 
+def test_marts_trace_back_to_their_source_records(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    store = TableStore(spark, scratch_dir(spark, "lineage-test"))
+    Refresh(lake, store, 1).run()
+    lineage = jobs.gold_sales_lineage(spark, small_dir)
+    mart = store.read("gold/sales").select("hash_key", "_row_id", "customer_id", "product_id")
+    for name in ("customers", "products"):
+        one = name[:-1]
+        source = store.read(f"bronze/{name}").select(
+            f"{one}_id", F.col("hash_key").alias(f"{one}_hash_key"), F.col("_load_id").alias(f"{one}_load_id"))
+        lineage = lineage.join(source, [f"{one}_hash_key", f"{one}_load_id"])
+    keys = ["hash_key", "_row_id", "customer_id", "product_id"]
+    assert_same_rows(lineage.select(*keys).collect(), mart.select(*keys).collect())
+    for layer in ("bronze", "silver"):
+        for name in ("customers", "products", "stock", "sales"):
+            table = store.read(f"{layer}/{name}")
+            assert table.where("_row_id IS NULL OR _load_id IS NULL").count() == 0
+            assert table.select("_row_id").distinct().count() == table.count()
+    assert store.read("gold/unsold_products").where("_row_id IS NULL").count() == 0
+
+
 def test_new_source_columns_are_kept_and_hashed(spark, small_dir):
     pulls = Lake(spark, small_dir).feeds.customer_pulls
     old = bronze.bronze_customers(pulls)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.merge import HASH, LOAD
 from martforge.plans import bronze, current, gold, silver
+from martforge.plans.erasure import with_erased_ids, without_erased
 from martforge.plans.lake import Lake
 from martforge.sinks.audit import AuditLog
 from martforge.sinks.store import TableStore
@@ -74,8 +75,8 @@ class Refresh:
     def bronze_counts(self) -> dict[str, int]:
         """Merge the four feeds into their bronze tables; rows per table after."""
         lake = self.lake
-        batches = {"customers": lake.bronze_customers, "products": lake.bronze_products,
-                   "stock": lake.bronze_stock,
+        batches = {"customers": without_erased(self.store, lake.bronze_customers),
+                   "products": lake.bronze_products, "stock": lake.bronze_stock,
                    "sales": self.delivered_sales()}
         counts = {}
         for name, batch in batches.items():
@@ -123,6 +124,7 @@ class Refresh:
             raise RuntimeError("silver tables are missing")
         s_cust, s_prod, s_stock, s_sales = (t.drop(RUN) for t in (s_cust, s_prod, s_stock,
                                                                    s_sales))
+        s_cust = with_erased_ids(self.store, s_cust)
         customers, products, hot = gold.dimension_tables(
             s_sales, current.current_customers(s_cust), current.current_products(s_prod), s_cust, s_prod)
         sales_mart = gold.gold_sales(s_sales, customers, products, *hot)

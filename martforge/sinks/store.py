@@ -14,10 +14,16 @@ snapshot plus the committed deltas numbered after it. Adding a batch costs an an
 the key column, not a rewrite of the history, and a replayed batch adds an
 empty delta. Plain append folders (the audit log) are written with
 ``mode('append')``.
+
+Versions and deltas pile up. ``compact`` rewrites a table as one snapshot whose
+number of files follows from its rows, then ``remove_superseded`` deletes the
+folders it replaces. A store object deletes only folders it wrote itself;
+those of earlier processes are listed for whoever owns the storage.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -35,6 +41,8 @@ from martforge.operators.merge import (
 _PREFIX = "v"
 _DELTA = "d"
 _DIGITS = 8
+# Rows of one data file of a compacted table.
+ROWS_PER_FILE = 2_000_000
 
 
 def _union_widened(parts: list[DataFrame]) -> DataFrame:
@@ -56,6 +64,8 @@ class TableStore:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.rows_written: dict[str, int] = {}
+        self._made: set[str] = set()
+        self._scratch: set[str] = set()
 
     def _fs(self, path: str):
         p = self._Path(path)
@@ -117,7 +127,6 @@ class TableStore:
     def _delta_path(self, name: str, number: int) -> str:
         return f"{self.table_path(name)}/{_DELTA}{number:0{_DIGITS}d}"
 
-
     def append_unseen(self, name: str, batch: DataFrame, key: str = HASH) -> int:
         """Add the batch rows whose ``key`` the fact table lacks; returns their count.
 
@@ -131,10 +140,11 @@ class TableStore:
             types = common_types(existing, fresh)
             fresh = align_columns(fresh, fresh.columns, {c: t for c, t in types.items()
                                                    if t != "string"})
-        number = self._next_version(name)
+        path = self._delta_path(name, self._next_version(name))
+        self._made.add(path)
         observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         fresh.observe(observation, F.count(F.lit(1)).alias("rows")) \
-            .write.mode("errorifexists").parquet(self._delta_path(name, number))
+            .write.mode("errorifexists").parquet(path)
         added = int(observation.get["rows"])
         self.rows_written[name] = added
         return added
@@ -150,6 +160,7 @@ class TableStore:
         (``observe``) and kept in ``rows_written[name]``.
         """
         path = self._version_path(name, self._next_version(name))
+        self._made.add(path)
         observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         df.observe(observation, F.count(F.lit(1)).alias("rows")) \
             .write.mode("errorifexists").parquet(path)
@@ -181,9 +192,70 @@ class TableStore:
     def replace_scratch(self, label: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result once under ``_scratch``; read it back."""
         path = f"{self.root}/_scratch/{label}-{uuid.uuid4().hex[:12]}"
+        self._scratch.add(path)
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    # upkeep
+    def data_files(self, name: str) -> int:
+        """Data files stored for a table, those of superseded folders included."""
+        fs, p = self._fs(self.table_path(name))
+        if not fs.exists(p):
+            return 0
+        files, found = fs.listFiles(p, True), 0
+        while files.hasNext():
+            found += files.next().getPath().getName().startswith("part-")
+        return found
+
+    def compact(self, name: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+        """Rewrite a table as one snapshot of evenly filled files; same rows.
+
+        A table that already has that form is left as it is. Returns the
+        superseded folders that remain (see ``remove_superseded``). Not for the
+        tables of streams that number versions by micro-batch.
+        """
+        table = self.read(name)
+        if table is None:
+            return []
+        files = max(1, math.ceil(table.count() / rows_per_file))
+        if len(self._live(name)) > 1 or len(table.inputFiles()) != files:
+            self.replace(name, table.repartition(files))
+        return self.remove_superseded(name)
+
+    def _live(self, name: str) -> list[str]:
+        """The folders that ``read`` combines."""
+        base = max([0, *self.versions(name)])
+        return ([self._version_path(name, base)] if base else []) + [
+            self._delta_path(name, d) for d in self.deltas(name) if d > base]
+
+    def remove_superseded(self, name: str) -> list[str]:
+        """Delete the table's folders that no read uses; only those this object wrote.
+
+        Returns the others: they were left by earlier processes and may go as
+        soon as no running job reads them. Call it between jobs, as a DataFrame
+        read from a deleted folder can no longer be computed.
+        """
+        live = set(self._live(name))
+        stored = {self._version_path(name, v) for v in self._all_numbers(name, _PREFIX)} | {
+            self._delta_path(name, d) for d in self._all_numbers(name, _DELTA)}
+        left = []
+        for path in sorted(stored - live):
+            if path in self._made:
+                self._delete(path)
+                self._made.discard(path)
+            else:
+                left.append(path)
+        return left
+
+    def clear_scratch(self) -> None:
+        """Delete the intermediate results this object wrote."""
+        while self._scratch:
+            self._delete(self._scratch.pop())
+
+    def _delete(self, path: str) -> None:
+        fs, p = self._fs(path)
+        fs.delete(p, True)
+
     def create_if_absent(self, name: str, df: DataFrame) -> DataFrame:
         """Create the table with ``df``'s rows only if it has no version yet."""
         current = self.read(name)

@@ -170,12 +170,28 @@ def test_boilerplate_goes_and_copies_stay(spark):
     docs = docs_of(spark, texts, sites)
     rows = {r.doc_id: r for r in line_dedup.remove_boilerplate(docs, min_sites=10).collect()}
     for i, text in enumerate(texts):
-        expected = text.replace(f"\n{shared}", "") if i < 12 else text
-        assert (rows[i].text, rows[i].n_removed) == (expected, int(i < 12))
+        cut = i < 12 or text == shared
+        expected = text.replace(f"\n{shared}", "").replace(shared, "") if cut else text
+        assert (rows[i].text, rows[i].n_removed) == (expected, int(cut))
     untouched = line_dedup.remove_boilerplate(docs, min_sites=13).collect()
     assert all(r.n_removed == 0 and r.text == texts[r.doc_id] for r in untouched)
 
 
+def test_boilerplate_goes_from_short_pages_but_not_from_edited_copies(spark):
+    """Pages and their edits are made up for the test."""
+    notice = "This long notice stands below the pages of very many different sites"
+    pages = [f"{invented_texts(1, seed=i)[0]}\n{notice}" for i in range(12)]
+    short = [f"Tiny {i}\n{notice}" for i in range(3)]
+    article = invented_texts(1, seed=2, words=200)[0].split()
+    lines = [" ".join(article[k:k + 10]) for k in range(0, len(article), 10)]
+    copies = ["\n".join(f"edited {i}" if k == i % len(lines) else line
+                        for k, line in enumerate(lines)) for i in range(40)]
+    texts = pages + short + copies
+    docs = docs_of(spark, texts, [f"site{i}" for i in range(15)])
+    rows = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert [rows[i] for i in range(len(texts))] == [t.replace(f"\n{notice}", "") for t in texts]
+
+
 # --- statistics ------------------------------------------------------------------------------
 
 def test_text_stats_by_hand(spark):

@@ -122,10 +122,11 @@ def _without_copied(lines: DataFrame, seen: DataFrame, docs: DataFrame, wanted:
     return unlike.where("sample IS NULL").select("line")
 
 
-def widespread_lines(docs: DataFrame, site: str, min_sites: int, min_words: int) -> DataFrame:
+def widespread_lines(docs: DataFrame, site: str, min_sites: int, min_words: int,
+                     min_bytes: int) -> DataFrame:
     """Hashes (``line``) of the lines on ``min_sites`` distinct sites and in as many unlike texts."""
     def counts(line: Column) -> Column:
-        return _word_count(line) >= min_words
+        return (_word_count(line) >= min_words) | (F.octet_length(F.trim(line)) >= min_bytes)
 
     sites = docs.where(F.col(site).isNotNull()).select(
         F.xxhash64(site).alias("site"), F.xxhash64("text").alias("text"),
@@ -150,15 +151,17 @@ def widespread_lines(docs: DataFrame, site: str, min_sites: int, min_words: int)
 
 
 def remove_boilerplate(docs: DataFrame, *, site: str = "source", min_sites: int = 10,
-                       min_words: int = 4) -> DataFrame:
+                       min_words: int = 4, min_bytes: int = 18) -> DataFrame:
     """``docs`` with widespread lines cut from ``text``, plus ``n_removed`` lines.
 
-    Lines of fewer than ``min_words`` words never count as boilerplate.
-    A text of nothing but boilerplate becomes empty. Rows, their order within texts and all other columns are
+    Lines of fewer than ``min_words`` words count as boilerplate only from
+    ``min_bytes`` bytes of UTF-8 on: languages written without spaces have long
+    lines of one word. A text of nothing but boilerplate becomes empty. Rows, their order within texts and all other columns are
     kept; a null text stays null with 0 removed. Rows without a site are not
     counted but are cleaned like the others.
     """
-    common = materialize(widespread_lines(docs, site, min_sites, min_words), "line-common")
+    common = materialize(widespread_lines(docs, site, min_sites, min_words, min_bytes),
+                         "line-common")
     lines = docs.select("doc_id", F.xxhash64("text").alias("digest"),
                         F.posexplode(_lines("text")).alias("at", "content"))
     hits = (lines.select("doc_id", "digest", "at",

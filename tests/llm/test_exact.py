@@ -192,6 +192,15 @@ def test_boilerplate_goes_from_short_pages_but_not_from_edited_copies(spark):
     assert [rows[i] for i in range(len(texts))] == [t.replace(f"\n{notice}", "") for t in texts]
 
 
+def test_boilerplate_without_spaces_goes(spark):
+    lines = ["版权所有未经许可不得转载", "All rights reserved"]
+    own = invented_texts(12, seed=8, words=30)
+    docs = docs_of(spark, ["\n".join([t, "", *lines, "Yes"]) for t in own],
+                   [f"site{i}" for i in range(12)])
+    rows = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert [rows[i] for i in range(12)] == [f"{t}\n\nYes" for t in own]
+
+
 # --- statistics ------------------------------------------------------------------------------
 
 def test_text_stats_by_hand(spark):

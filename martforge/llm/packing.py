@@ -15,6 +15,7 @@ padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from bisect import bisect_right, insort
 from collections import defaultdict
@@ -36,10 +37,13 @@ _SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @cache
-def _encoding(ranks: str) -> tiktoken.Encoding:
-    with open(ranks, "rb") as lines:
+def _encoding(vocabulary: str) -> tiktoken.Encoding:
+    """The tokenizer of ``vocabulary``.tiktoken with the added tokens of ``vocabulary``.json."""
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
         pairs = [line.split() for line in lines]
-    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, special_tokens={},
+    with open(f"{vocabulary}.json", encoding="utf-8") as settings:
+        added = {t["content"]: t["id"] for t in json.load(settings)["added_tokens"]}
+    return tiktoken.Encoding("byte_bpe", pat_str=_SPLIT, special_tokens=added,
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
@@ -140,22 +144,23 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, end_id: in
 
     Takes ``doc_id`` and ``text`` (null: empty); a document's ids end with
     ``end_id``, so an empty one is that id alone. ``tokenizer_dir`` (default:
-    the environment variable TOKENIZER_DIR) holds ``byte_bpe_50k.tiktoken``.
+    the environment variable TOKENIZER_DIR) holds ``byte_bpe_50k.tiktoken``
+    and ``byte_bpe_50k.json``, whose added tokens become single ids in a text too.
     Returns a row per piece: ``doc_id``, ``start`` (ids of its document before
     it), ``ids`` (little-endian unsigned 32-bit), ``length``, ``doc_tokens``,
     ``sequence_id`` and ``offset`` in its sequence. A sequence holds 2048 ids or
     a smaller power of two.
     """
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
     columns = ["doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks)
+        encoding = _encoding(vocabulary)
         packer = _Packer(TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_ordinary(text or "")
+                ids = encoding.encode(text or "", allowed_special="all", disallowed_special=())
                 ids.append(end_id)
                 rows.extend(packer.add(doc, np.array(ids, "<u4")))
                 if len(rows) >= 4096:

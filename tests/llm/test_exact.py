@@ -94,10 +94,9 @@ def test_fill_window_finds_the_best_sum():
 
 
 def test_packed_ids_round_trip(spark):
-    texts = invented_texts(300, words=900) + ODD_TEXTS
+    texts = invented_texts(300, words=900) + ODD_TEXTS + ["one <|endoftext|>\n two<|endoftext|>"]
     rows = packing.pack_documents(docs_of(spark, texts)).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     by_doc, by_sequence = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         ids = by_doc.setdefault(r.doc_id, [])

@@ -4,7 +4,7 @@ A text is a vector of hashed byte trigrams, weighted by TF-IDF and normalised.
 Each language has several centroids, found by spherical k-means over a bounded
 sample of its texts, so a language with several registers is not blurred into
 one average. The nearest centroid by cosine names the language; a text farther
-from every centroid than nearly all texts of the sample is rejected.
+from every centroid than nearly all known texts of its length is rejected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from martforge.llm.sampling import hash_sample
 
 DIMENSIONS = 4096
 UNDETERMINED = "und"
+# Texts are compared with texts of about their length: a band per power of two trigrams.
+_BANDS = 12
+# A band with fewer known texts takes the limit of the next shorter one.
+_LEAST_KNOWN = 50
 _LETTER = re.compile(r"[^\W\d_]")
 # ASCII signs and digits say nothing about a language: they read as spaces.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -43,12 +47,18 @@ def _vectors(texts: list[str], idf: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def _bands(texts: list[str]) -> np.ndarray:
+    """The band of length of each text."""
+    sizes = [max(1, int(_gram_counts(t).sum())) for t in texts]
+    return np.minimum(np.log2(sizes).astype(int), _BANDS - 1)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     languages: tuple[str, ...]  # of each centroid
     centroids: np.ndarray
     idf: np.ndarray
-    reach: float  # the least similarity that is not rejected
+    reach: np.ndarray  # by band of length, the least similarity that is not rejected
 
     def nearest(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Index of the nearest centroid and the cosine, for each text."""
@@ -88,31 +98,52 @@ def _cluster(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _reach(texts: list[str], centroids: np.ndarray, idf: np.ndarray,
+           rejected: float) -> np.ndarray:
+    """Per band, the similarity that the share ``rejected`` of known texts stays below.
+
+    The beginnings of longer texts stand for short ones.
+    """
+    near: list[list[float]] = [[] for _ in range(_BANDS)]
+    for size in (6 << k for k in range(_BANDS)):
+        cut = [t[:size] for t in texts if len(t) >= size and _LETTER.search(t[:size])]
+        for at in range(0, len(cut), 512):
+            part = cut[at:at + 512]
+            cosines = (_vectors(part, idf) @ centroids.T).max(axis=1)
+            for band, cosine in zip(_bands(part), cosines):
+                near[band].append(float(cosine))
+    limits = np.zeros(_BANDS)
+    for band, known in enumerate(near):
+        limits[band] = (np.quantile(known, rejected) if len(known) >= _LEAST_KNOWN
+                        else limits[max(band - 1, 0)])
+    return limits
+
+
 def fit_languages(labelled: DataFrame, *, per_language: int = 1500, centroids: int = 4,
                   rejected: float = 0.001) -> LanguageModel | None:
     """Fit on ``text`` and ``lang``; None without any labelled text that has a letter.
 
     Document frequencies come from all rows; the centroids from about
-    ``per_language`` rows of each language. The share ``rejected`` of the sample
-    lies beyond half the reach of the model.
+    ``per_language`` rows of each language, less a fifth that sets how far from
+    them a text of its length may lie: the share ``rejected`` of that fifth is farther.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
         "text", "lang", F.xxhash64("text").alias("draw"))
     idf = _inverse_document_frequency(usable)
     languages = [r[0] for r in usable.groupBy("lang").count().orderBy("lang").collect()]
-    names, centres, vectors = [], [], []
+    names, centres, known = [], [], []
     for language in languages:
         texts = hash_sample(usable.where(F.col("lang") == language), "draw", per_language)
         sample = sorted(t for (t,) in texts.select("text").collect() if _LETTER.search(t))
         if sample:
-            vectors.append(_vectors(sample, idf))
-            centres.append(_cluster(vectors[-1], centroids))
+            known += sample[4::5]
+            learned = [t for i, t in enumerate(sample) if i % 5 != 4]
+            centres.append(_cluster(_vectors(learned, idf), centroids))
             names += [language] * len(centres[-1])
     if not names:
         return None
     table = np.vstack(centres)
-    near = np.concatenate([(v @ table.T).max(axis=1) for v in vectors])
-    return LanguageModel(tuple(names), table, idf, float(np.quantile(near, rejected)) / 2)
+    return LanguageModel(tuple(names), table, idf, _reach(known, table, idf, rejected))
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, **options) -> DataFrame:
@@ -132,10 +163,11 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, **options) -> DataF
         known = [i for i, t in enumerate(texts) if model and t and _LETTER.search(t)]
         for at in range(0, len(known), 512):
             rows = known[at:at + 512]
-            best, cosine = model.nearest([texts.iloc[i] for i in rows])
+            some = [texts.iloc[i] for i in rows]
+            best, cosine = model.nearest(some)
             out.loc[rows, "lang_pred"] = [model.languages[b] for b in best]
             out.loc[rows, "score"] = cosine.astype(float)
-            out.loc[rows, "rejected"] = cosine < model.reach
+            out.loc[rows, "rejected"] = cosine < model.reach[_bands(some)]
         return out
 
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]

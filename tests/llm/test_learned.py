@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import os
+import random
+import string
 
 import pytest
 
@@ -31,6 +34,22 @@ def test_odd_texts_have_no_language(spark):
     assert language_id.identify_languages(docs, docs.limit(0)).where("rejected").count() == 4
 
 
+def test_noise_and_unseen_languages_are_rejected(spark, medium_dir):
+    """Noise is random and the unseen sentences are made up for the test."""
+    known = jobs.read_table(spark, medium_dir, "documents")
+    draw = random.Random(3)
+    noise = [" ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))
+                      for _ in range(300)), base64.b64encode(draw.randbytes(2000)).decode()]
+    unseen = ["Сегодня утром мы долго шли вдоль реки и говорили о погоде. " * 5,
+              "Tänään kävelimme pitkään joen vartta ja puhuimme säästä. " * 5]
+    clean = [r.text[:30] for r in known.where("length(text) > 2000").orderBy("doc_id").limit(40)
+             .collect()]
+    rows = language_id.identify_languages(docs_of(spark, noise + unseen + clean), known
+                                          ).orderBy("doc_id").collect()
+    assert all(r.rejected for r in rows[:4])
+    assert sum(r.rejected for r in rows[4:]) <= 1
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     truth = {r.doc_id: r.quality for r in jobs.read_table(spark, medium_dir, "labels").collect()}
     rows = [r for r in jobs.quality_scores(spark, medium_dir).collect()

@@ -39,7 +39,6 @@ _SPELLED = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:\(at\)|\[at\
 _SPELLED_SIGNS = ("(at)", "[at]", " @", "@ ")
 _CUES = (("mail", "contact", "write"), ("ip", "host", "server", "address"),
          ("card", "visa", "credit", "payment"), ("phone", "tel", "call", "mobile", "fax"))
-_MOST_TOKENS = 5
 
 Span = tuple[int, int, int]  # index in KINDS, start, end
 
@@ -85,17 +84,19 @@ def proposals(text: str) -> Iterator[Span]:
     """Overlapping spans that might be personal data."""
     for m in _NUMBERS.finditer(text):
         before, after = text[m.start() - 1:m.start()], text[m.end():m.end() + 1]
-        tokens = [(m.start() + t.start(), m.start() + t.end())
-                  for t in re.finditer(r"[^ ]+", m.group())]
-        for i, (start, _) in enumerate(tokens):
-            if i == 0 and before.isalnum():
+        # Only groups with a digit count, so the limit of 19 digits bounds the groups of a span.
+        tokens = [(m.start() + t.start(), m.start() + t.end(), len(_digits(t.group())))
+                  for t in re.finditer(r"[^ ]+", m.group()) if _digits(t.group())]
+        for i, (start, _, _) in enumerate(tokens):
+            if start == m.start() and before.isalnum():
                 continue
-            for end in (e for _, e in tokens[i:i + _MOST_TOKENS]):
-                if end == m.end() and after.isalnum():
-                    continue
-                n = sum("0" <= c <= "9" for c in text[start:end])
+            n = 0
+            for _, end, digits in tokens[i:i + 19]:
+                n += digits
                 if n > 19:
                     break
+                if end == m.end() and after.isalnum():
+                    continue
                 if 12 <= n:
                     yield 2, start, end
                 if 9 <= n <= 15:
@@ -135,7 +136,8 @@ def _respelled(kind: int, text: str, draw: random.Random) -> str | None:
     if kind == 3 and len(digits) >= 10:
         area, middle, last = digits[-10:-7], digits[-7:-4], digits[-4:]
         return draw.choice((f"({area}) {middle}-{last}", f"{area}-{middle}-{last}",
-                            f"{area}.{middle}.{last}", f"1-{area}-{middle}-{last}"))
+                            f"{area}.{middle}.{last}", f"1-{area}-{middle}-{last}",
+                            "00" + text[1:]))
     return None
 
 

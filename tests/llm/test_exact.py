@@ -271,6 +271,14 @@ def test_long_runs_take_linear_time():
     assert personal_data.strict_spans(runs) == [] and list(personal_data.proposals(runs)) == []
 
 
+def test_numbers_of_many_groups_are_proposed_whole():
+    """The numbers are made up for the test."""
+    for number in ("0033 1 23 45 67 89", "+33 1 23 45 67 89", "(0) 1 2 3 4 5 6 7 8 9"):
+        text = f"call {number} now"
+        assert (3, 5, 5 + len(number)) in list(personal_data.proposals(text))
+    assert len(list(personal_data.proposals("1 " + "( " * 100_000 + "(" * 100_000 + " 2 3"))) == 0
+
+
 def test_trees_add_what_the_patterns_miss(spark):
     """All addresses and numbers are made up for the test."""
     draw = random.Random(6)

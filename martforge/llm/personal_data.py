@@ -6,7 +6,7 @@ address spelled "name (at) host (dot) com") comes from generators of high recall
 that propose overlapping spans. Gradient-boosted trees judge each proposal by
 its format and its surroundings; a threshold per kind, calibrated on rows the
 trees have not seen, selects what is added. The trees learn from a bounded
-sample of the documents themselves: strict finds, as written and respelled, are
+sample of the documents with finds of each kind: strict finds, as written and respelled, are
 the positives; overlapping pieces of them, other numbers and look-alikes such as
 dates, versions and order numbers are the negatives.
 """
@@ -17,6 +17,7 @@ import random
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from martforge.llm.boosting import BoostedTrees, fit_trees
 from martforge.llm.sampling import hash_sample
+from martforge.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -177,11 +179,28 @@ def _examples(text: str) -> list[list[float]]:
     return rows
 
 
+def _sampled_texts(docs: DataFrame, sample: int) -> DataFrame:
+    """Distinct texts with strict finds: about a quarter of ``sample`` for each kind."""
+    @F.pandas_udf("array<int>")
+    def kinds(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: sorted({kind for kind, _, _ in strict_spans(t)}))
+
+    texts = docs.where(F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("k"))
+    found = materialize(texts.select("k", F.explode(kinds("text")).alias("kind")).distinct(),
+                        "personal-kinds")
+    drawn = [hash_sample(found.where(F.col("kind") == kind), "k", sample // len(KINDS)).select("k")
+             for kind in range(len(KINDS))]
+    keys = F.broadcast(reduce(DataFrame.unionByName, drawn).distinct())
+    return texts.join(keys, "k").dropDuplicates(["k"]).select("text")
+
+
 def fit_spans(docs: DataFrame, *, sample: int = 4000,
               precision: float = 0.995) -> tuple[BoostedTrees, list[float]] | None:
     """The trees and the least score per kind; None when the sample holds no finds.
 
-    About ``sample`` documents with a digit are used. A kind's threshold is the
+    About ``sample`` distinct texts are used, as many for a rare kind as for a
+    common one. Texts without strict finds are left out: they may hold the very
+    notations that the trees are to add. A kind's threshold is the
     lowest at which the share ``precision`` of the unseen proposals above it are
     finds; a kind that never gets there adds nothing.
     """
@@ -189,8 +208,7 @@ def fit_spans(docs: DataFrame, *, sample: int = 4000,
         for batch in batches:
             yield pd.DataFrame({"row": [r for t in batch["text"] for r in _examples(t)]})
 
-    texts = docs.where(F.col("text").rlike("[0-9]")).select("text", F.xxhash64("text").alias("k"))
-    rows = hash_sample(texts, "k", sample).select("text").mapInPandas(table, "row array<double>")
+    rows = _sampled_texts(docs, sample).mapInPandas(table, "row array<double>")
     found = sorted(tuple(r[0]) for r in rows.collect())
     data = np.array(found, float)
     if not len(data) or data[:, 0].min() == data[:, 0].max():

@@ -279,6 +279,16 @@ def test_numbers_of_many_groups_are_proposed_whole():
     assert len(list(personal_data.proposals("1 " + "( " * 100_000 + "(" * 100_000 + " 2 3"))) == 0
 
 
+def test_rare_kinds_are_sampled_as_well_as_common_ones(spark):
+    """All addresses and numbers are made up for the test."""
+    texts = [f"on day {i} nothing happened" for i in range(3000)]
+    texts += [f"host 10.0.{i % 250}.{i // 250} is up" for i in range(1000)]
+    texts += [f"write to a{i}@mail.example.com" for i in range(30)] + ["see 10.9.9.9"] * 500
+    found = [r.text for r in personal_data._sampled_texts(docs_of(spark, texts), 400).collect()]
+    assert sum("@" in t for t in found) == 30 and 50 < sum("10." in t for t in found) < 160
+    assert len(found) == len(set(found)) and not any("nothing" in t for t in found)
+
+
 def test_trees_add_what_the_patterns_miss(spark):
     """All addresses and numbers are made up for the test."""
     draw = random.Random(6)

@@ -124,7 +124,7 @@ def fit_languages(labelled: DataFrame, *, per_language: int = 1500, centroids: i
     """Fit on ``text`` and ``lang``; None without any labelled text that has a letter.
 
     Document frequencies come from all rows; the centroids from about
-    ``per_language`` rows of each language, less a fifth that sets how far from
+    ``per_language`` distinct texts of each language, less a fifth that sets how far from
     them a text of its length may lie: the share ``rejected`` of that fifth is farther.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
@@ -133,7 +133,9 @@ def fit_languages(labelled: DataFrame, *, per_language: int = 1500, centroids: i
     languages = [r[0] for r in usable.groupBy("lang").count().orderBy("lang").collect()]
     names, centres, known = [], [], []
     for language in languages:
-        texts = hash_sample(usable.where(F.col("lang") == language), "draw", per_language)
+        # Copies count once: they would be drawn all together.
+        distinct = usable.where(F.col("lang") == language).dropDuplicates(["draw"])
+        texts = hash_sample(distinct, "draw", per_language)
         sample = sorted(t for (t,) in texts.select("text").collect() if _LETTER.search(t))
         if sample:
             known += sample[4::5]

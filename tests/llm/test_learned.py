@@ -50,6 +50,16 @@ def test_noise_and_unseen_languages_are_rejected(spark, medium_dir):
     assert sum(r.rejected for r in rows[4:]) <= 1
 
 
+def test_copies_count_once_in_the_language_sample(spark, monkeypatch):
+    learned, cluster = [], language_id._cluster
+    monkeypatch.setattr(language_id, "_cluster",
+                        lambda vectors, k: learned.append(len(vectors)) or cluster(vectors, k))
+    texts = [f"text {'abcdefghij'[i % 10]} number {i}" for i in range(300)] + ["one copy"] * 2000
+    docs = docs_of(spark, texts).selectExpr("*", "'en' AS lang")
+    language_id.fit_languages(docs, per_language=400)
+    assert learned == [301 - 301 // 5]
+
+
 def test_quality_of_held_out_documents(spark, medium_dir):
     truth = {r.doc_id: r.quality for r in jobs.read_table(spark, medium_dir, "labels").collect()}
     rows = [r for r in jobs.quality_scores(spark, medium_dir).collect()

@@ -25,9 +25,14 @@ def cut_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_dedup.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents without an id cannot be told apart by it: all of them stay.
+    """
+    known = docs.where("doc_id IS NOT NULL")
+    kept = near_dedup.near_duplicates(known).where("kept").select("doc_id").distinct()
+    return (known.join(kept, "doc_id", "left_semi").select(*docs.columns)
+            .unionByName(docs.where("doc_id IS NULL")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

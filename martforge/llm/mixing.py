@@ -115,11 +115,14 @@ def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed documents themselves: each row of ``docs`` as often as the plan takes it.
 
     Options are those of :func:`plan_mix`. Documents that the plan does not
-    take go; columns stay as they are.
+    take go; columns stay as they are. Rows of equal id (or none), source and size
+    are taken equally often.
     """
     taken = (plan_mix(docs, **options).where("copies > 0")
-             .select(F.col("doc_id").alias("__id"), F.col("copies").alias("__copies"))
-             .groupBy("__id").agg(F.max("__copies").alias("__copies")))
-    return (docs.join(taken, F.col("doc_id") == F.col("__id"))
+             .groupBy(F.col("doc_id").alias("__id"), F.col("source").alias("__source"),
+                      F.col("size").alias("__size")).agg(F.max("copies").alias("__copies")))
+    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("__id"))
+                      & F.col("source").eqNullSafe(F.col("__source"))
+                      & (word_count("text") == F.col("__size")))
             .withColumn("__copy", F.explode(F.expr("sequence(1L, __copies)")))
-            .drop("__id", "__copies", "__copy"))
+            .drop("__id", "__source", "__size", "__copies", "__copy"))

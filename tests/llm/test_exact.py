@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from martforge.llm import chat_format, line_dedup, mixing, near_dedup, packing, personal_data
 from martforge.llm.text_stats import STATS, text_stats, with_text_stats
 
@@ -158,6 +159,14 @@ def test_mixed_documents_repeat_as_planned(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_documents_without_an_id_are_not_lost(spark):
+    docs = docs_of(spark, [" ".join([f"w{i}"] * 9) for i in range(40)]).withColumn(
+        "doc_id", F.expr("CASE WHEN doc_id % 4 > 0 THEN doc_id END"))
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 40
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    assert mixed.where("doc_id IS NULL").select("text").distinct().count() == 10
+
+
 # --- lines -----------------------------------------------------------------------------------
 
 def test_boilerplate_goes_and_copies_stay(spark):

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from martforge.llm import (chat_format, language_id, line_dedup, mixing, near_dedup, packing,
-                           personal_data, quality_classifier, quality_rules)
+from martforge.llm import (best_fit_packing, chat_format, conversation_repair, language_id,
+                           line_dedup, mixing, near_dedup, packing, personal_data,
+                           quality_classifier, quality_rules, whitening)
 from martforge.llm.sampling import crc_fold
 
 
@@ -92,3 +94,41 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(listed, 256).alias("turns_sha256"), F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def whole_documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document lies when few windows are to hold whole documents."""
+    pieces = best_fit_packing.document_pieces(read_table(spark, data_dir, "documents"))
+    return best_fit_packing.place_pieces(
+        pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text digest of every conversation."""
+    return conversation_repair.summarise_repairs(conversation_repair.repair_conversations(turns))
+
+
+def whitened_components(vectors: DataFrame, components: int = whitening.COMPONENTS) -> DataFrame:
+    """A row per vector (``vec_id``, whole numbers in ``vector``) and component.
+
+    ``deviation`` is the squared distance from the mean, times the squared number of
+    vectors so that it stays whole; null where 64 bits don't hold it.
+    """
+    fitted = whitening.fit_whitening(vectors, "vector", components)
+    if fitted is None:
+        return vectors.sparkSession.createDataFrame([], T.StructType(
+            [vectors.schema["vec_id"]]).add("component", "int").add("n", "long").add(
+            "deviation", "long").add("whitened", "double").add("explained", "double").add(
+            "identity_error", "double"))
+    sums = F.array(*[F.lit(int(s)).cast("long") for s in fitted.sums])
+    off = F.zip_with("vector", sums, lambda x, s: F.try_subtract(
+        F.try_multiply(x, F.lit(fitted.count).cast("long")), s))
+    deviation = F.aggregate(off, F.lit(0).cast("long"),
+                            lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(e)) for e in fitted.explained])
+    return (whitening.whiten(vectors.withColumn("deviation", deviation), fitted)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"),
+                    F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+                    F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(fitted.identity_error).alias("identity_error")))

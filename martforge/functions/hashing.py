@@ -74,8 +74,27 @@ def python_float_sql(expr: str) -> str:
             f"CAST(abs({exponent}) AS STRING)) END")
 
 
+# How a value of any type travels where VARIANT can't, as in a grouping key.
+LOOSE_VALUE = T.StructType([T.StructField("json", T.StringType()),
+                            T.StructField("text", T.StringType())])
+
+
+def loose_value_sql(expr: str, declared: T.DataType | None = None) -> str:
+    """SQL for the JSON text and the plain text of a VARIANT (null for a JSON null)."""
+    kind, text = f"schema_of_variant({expr})", f"CAST({expr} AS STRING)"
+    number = f"try_variant_get({expr}, '$', 'double')"
+    return (f"CASE WHEN {kind} <> 'VOID' THEN named_struct('json', "
+            f"CASE WHEN {kind} = 'STRING' THEN {json_string_sql(text)} "
+            f"WHEN {kind} IN ('DOUBLE', 'FLOAT') OR {kind} LIKE 'DECIMAL%' "
+            f"THEN {_declared_value_sql(number, T.DoubleType(), declared)} "
+            f"WHEN {kind} IN ('BIGINT', 'BOOLEAN') THEN {text} ELSE to_json({expr}) END, "
+            f"'text', {text}) END")
+
+
 def json_value_sql(expr: str, dtype: T.DataType) -> str:
     """SQL for the JSON text of one value of the given type (null for null)."""
+    if dtype == LOOSE_VALUE:
+        return f"{expr}.json"
     if isinstance(dtype, T.StringType):
         return json_string_sql(expr)
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):

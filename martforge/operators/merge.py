@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from martforge.functions.casts import fit_columns
 
 HASH = "hash_key"
 LOAD = "_load_id"
@@ -30,35 +31,10 @@ def collapse_records(df: DataFrame, key: str = HASH, load_col: str | None = LOAD
     return df.groupBy(*group_cols).agg(F.max(load_col).alias(load_col)).select(*df.columns)
 
 
-def align_columns(df: DataFrame, columns: list[str], types: dict[str, str]) -> DataFrame:
+def align_columns(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with exactly ``columns``; those it lacks are null."""
     have = set(df.columns)
-    out = []
-    for c in columns:
-        col = F.col(f"`{c}`") if c in have else F.lit(None)
-        out.append((col.cast(types[c]) if c in types else col).alias(c))
-    return df.select(*out)
-
-
-def common_types(target: DataFrame, batch: DataFrame) -> dict[str, str]:
-    """Types to cast to where the two sides disagree.
-
-    Numeric columns widen (an integer column meeting a DOUBLE one becomes
-    DOUBLE); any other disagreement keeps the values as text.
-    """
-    t_types = {f.name: f.dataType for f in target.schema.fields}
-    b_types = {f.name: f.dataType for f in batch.schema.fields}
-    common = {}
-    for name in t_types.keys() & b_types.keys():
-        a, b = t_types[name], b_types[name]
-        if a == b:
-            continue
-        if isinstance(a, T.NumericType) and isinstance(b, T.NumericType):
-            integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-            both_int = isinstance(a, integral) and isinstance(b, integral)
-            common[name] = "bigint" if both_int else "double"
-        else:
-            common[name] = "string"
-    return common
+    return df.select(*[(F.col(f"`{c}`") if c in have else F.lit(None)).alias(c) for c in columns])
 
 
 def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
@@ -69,7 +45,8 @@ def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
     Unmatched target rows stay, new fingerprints are added, and a record seen
     again keeps one row stamped with the larger load id. Columns present on
     only one side are kept, null on the other (additive schema change), and
-    a target row keeps its own values for them. ``stamps`` are further
+    a target row keeps its own values for them. The target's columns keep their
+    types; what doesn't fit is set aside (see ``fit_columns``). ``stamps`` are further
     columns that, like the load id, keep the larger of the two values.
     ``collapsed`` says the batch already holds one row per key (a bronze or
     silver table does), which saves an aggregation.
@@ -78,10 +55,10 @@ def merge_by_hash(target: DataFrame | None, batch: DataFrame, key: str = HASH,
         batch = collapse_records(batch, key, load_col)
     if target is None:
         return batch
+    batch = fit_columns(batch, target.schema)
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-    types = common_types(target, batch)
-    t = align_columns(target, columns, types).alias("t")
-    b = align_columns(batch, columns, types).alias("b")
+    t = align_columns(target, columns).alias("t")
+    b = align_columns(batch, columns).alias("b")
     joined = t.join(b, F.col(f"t.{key}") == F.col(f"b.{key}"), "full_outer")
     out = []
     for c in columns:
@@ -102,9 +79,9 @@ def merge_by_key(target: DataFrame | None, batch: DataFrame, keys: list[str]) ->
     """
     if target is None:
         return batch
+    batch = fit_columns(batch, target.schema)
     columns = list(dict.fromkeys([*target.columns, *batch.columns]))
-    types = common_types(target, batch)
-    t = align_columns(target, columns, types)
-    b = align_columns(batch, columns, types)
+    t = align_columns(target, columns)
+    b = align_columns(batch, columns)
     kept = t.join(b.select(*keys), keys, "left_anti")
     return kept.unionByName(b).select(*columns)

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions import content_hash, normalized_names
+from martforge.functions.casts import fit_columns
+from martforge.functions.hashing import loose_value_sql
 from martforge.operators.merge import HASH, LOAD, collapse_records
 from martforge.schemas import (CUSTOMER_FIELDS, CUSTOMER_RECORD, PRODUCT_FIELDS, PRODUCT_RECORD,
                                SALE_FIELDS, SALE_RECORD, STOCK_FIELDS, STOCK_RECORD)
@@ -50,7 +52,12 @@ def bronze_table(raw: DataFrame, fields: list[str], load_col: str | None,
     once, and a job that never reads ``hash_key`` skips hashing entirely.
     Columns beyond ``fields`` are kept too (all but load stamps, or only those
     named in ``optional``); a record that leaves them null keeps its old hash.
+    Fields have their ``declared`` types, whatever types the source delivers, VARIANT
+    included; see ``fit_columns`` for values that don't convert.
     """
+    wanted = {f.name: f.dataType for f in declared.fields} if declared else {}
+    raw = raw.withColumns({f.name: F.expr(loose_value_sql(f"`{f.name}`", wanted.get(f.name)))
+                           for f in raw.schema.fields if isinstance(f.dataType, T.VariantType)})
     extra = raw.columns if optional is None else optional
     optional = [c for c in extra if c in raw.columns and c not in (*fields, *LOAD_STAMPS)]
     cols = [F.col(f"`{c}`") for c in [*fields, *optional]]
@@ -59,7 +66,8 @@ def bronze_table(raw: DataFrame, fields: list[str], load_col: str | None,
     collapsed = collapse_records(raw.select(*cols), HASH, LOAD if load_col else None)
     hashed = collapsed.withColumn(HASH, content_hash(collapsed, fields, optional, declared))
     order = [*fields, *optional, HASH] + ([LOAD] if load_col else [])
-    return normalize_columns(hashed.select(*[F.col(f"`{c}`") for c in order]))
+    table = hashed.select(*[F.col(f"`{c}`") for c in order])
+    return normalize_columns(fit_columns(table, declared) if declared else table)
 
 
 def bronze_customers(customer_pulls: DataFrame, optional: list[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ records, only add fingerprints bronze lacks. Silver cleans the records this
 run delivered (dimension rows stamped with this run; sales records not yet in
 silver) and merges them on the bronze fingerprint, so a bad record that once
 failed the silver stage is not retried by later runs once it is no longer
-delivered, and bronze keeps it. Gold rebuilds the marts from silver. A stage is retried up
+delivered, and bronze keeps it. Gold brings the marts up to date (see ``marts``). A stage is retried up
 to three times; a stage that still fails logs ``ERROR`` and the later stages
 neither run nor log, leaving their tables as they were.
 """
@@ -16,13 +16,12 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.operators.merge import HASH, LOAD
-from martforge.plans import bronze, current, gold, silver
-from martforge.plans.erasure import with_erased_ids, without_erased
+from martforge.plans import bronze, marts, silver
+from martforge.plans.erased import without_erased
 from martforge.plans.lake import Lake
 from martforge.sinks.audit import AuditLog
 from martforge.sinks.store import TableStore
@@ -31,7 +30,7 @@ RUN = "_refresh_id"
 BRONZE = {"customers": "bronze/customers", "products": "bronze/products",
           "stock": "bronze/stock", "sales": "bronze/sales"}
 SILVER = {name: f"silver/{name}" for name in BRONZE}
-GOLD = {"sales": "gold/sales", "stock": "gold/stock", "unsold": "gold/unsold_products"}
+GOLD = {"sales": marts.SALES, "stock": marts.STOCK, "unsold": marts.UNSOLD}
 
 
 def _stamp(df: DataFrame, run_id: int) -> DataFrame:
@@ -48,7 +47,8 @@ class Refresh:
     """One refresh pass of a feed folder into the tables of a store."""
 
     def __init__(self, lake: Lake, store: TableStore, run_id: int,
-                 stock_mart: str = "totals", attempts: int = 3, pause_seconds: float = 0.0):
+                 stock_mart: str = "totals", attempts: int = 3, pause_seconds: float = 0.0,
+                 change_feed: bool = False):
         self.lake = lake
         self.store = store
         self.run_id = run_id
@@ -56,19 +56,18 @@ class Refresh:
         self.attempts = attempts
         self.pause_seconds = pause_seconds
         self.audit = AuditLog(store)
+        self.change_feed = change_feed
         self._delivered: DataFrame | None = None
 
     def delivered_sales(self) -> DataFrame:
-        """The fingerprinted sale records this run delivers, kept for the run.
+        """The fingerprinted sale records this run delivers, written once for the run.
 
-        Bronze and silver both need them; persisting (memory and disk) spares
-        a second read of the operational table. A lost executor recomputes
-        its part from the source.
+        Bronze and silver both need them; that spares a second read of the
+        operational table.
         """
         if self._delivered is None:
-            self._delivered = bronze.row_ids(
-                bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id), "sales") \
-                .persist(StorageLevel.MEMORY_AND_DISK)
+            self._delivered = self.store.replace_scratch("delivered-sales", bronze.row_ids(
+                bronze.bronze_sales(self.lake.feeds.sale_records, self.run_id), "sales"))
         return self._delivered
 
     # stages
@@ -117,30 +116,12 @@ class Refresh:
         return "silver rows: " + ", ".join(counts)
 
     def gold(self) -> str:
-        read = self.store.read
-        s_cust, s_prod, s_stock, s_sales = (read(SILVER[n]) for n in
-                                            ("customers", "products", "stock", "sales"))
-        if any(t is None for t in (s_cust, s_prod, s_stock, s_sales)):
+        done = marts.refresh_marts(self.store, self.stock_mart, self.change_feed)
+        if done is None:
             raise RuntimeError("silver tables are missing")
-        s_cust, s_prod, s_stock, s_sales = (t.drop(RUN) for t in (s_cust, s_prod, s_stock,
-                                                                   s_sales))
-        s_cust = with_erased_ids(self.store, s_cust)
-        customers, products, hot = gold.dimension_tables(
-            s_sales, current.current_customers(s_cust), current.current_products(s_prod), s_cust, s_prod)
-        sales_mart = gold.gold_sales(s_sales, customers, products, *hot)
-        if self.stock_mart == "as_written":
-            stock_mart = gold.gold_stock_as_written(s_sales, products, s_stock)
-        else:
-            stock_mart = gold.gold_stock_totals(s_sales, products,
-                                                current.current_stock_per_warehouse(s_stock))
-        unsold = gold.gold_unsold_products(s_prod, s_sales)
-        # An upsert: attributes of a customer or product that changed since win.
-        self.store.merge_key(GOLD["sales"], sales_mart, [HASH])
-        self.store.merge_key(GOLD["stock"], stock_mart, ["sku"])
-        self.store.replace(GOLD["unsold"], unsold)
-        rows = self.store.rows_written
-        return (f"gold rows: sales={rows[GOLD['sales']]}, stock={rows[GOLD['stock']]}, "
-                f"unsold_products={rows[GOLD['unsold']]}")
+        months = "all" if done.months is None else len(done.months)
+        return (f"gold rows written: sales={done.rows[marts.SALES]} in {months} months, "
+                f"stock={done.rows[marts.STOCK]}, unsold_products={done.rows[marts.UNSOLD]}")
 
     def run(self) -> list[dict]:
         """Run the stages in order; returns the audit rows this pass appended."""
@@ -150,10 +131,9 @@ class Refresh:
             self.release()
 
     def release(self) -> None:
-        """Drop the sale records kept for this run."""
-        if self._delivered is not None:
-            self._delivered.unpersist()
-            self._delivered = None
+        """Delete the intermediate results of this run."""
+        self._delivered = None
+        self.store.clear_scratch()
 
     def _run_stages(self) -> list[dict]:
         logged = []

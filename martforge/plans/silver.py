@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martforge.functions import (
     capitalize,
@@ -19,6 +20,7 @@ from martforge.functions import (
     strict_double,
     strict_long,
 )
+from martforge.functions.casts import OTHER
 
 
 def apply_if_present(df: DataFrame, rules: dict[str, Callable[[Column], Column]]) -> DataFrame:
@@ -39,15 +41,27 @@ def silver_products(bronze: DataFrame) -> DataFrame:
 
 
 def silver_sales(bronze: DataFrame) -> DataFrame:
-    """Enforce the sales types; a value that does not convert fails the job."""
+    """Enforce the sales types; a value that does not convert fails the job.
+
+    That includes values that bronze had to set aside (``quantity_other``).
+    """
     types = {f.name: f.dataType for f in bronze.schema.fields}
-    rules: dict[str, Callable[[Column], Column]] = {}
-    if "price" in types:
-        rules["price"] = lambda c: strict_double(c, types["price"], "price")
-    for name in ("sale_id", "customer_id", "product_id", "quantity"):
-        if name in types:
-            rules[name] = (lambda n: lambda c: strict_long(c, types[n], n))(name)
-    return apply_if_present(bronze, rules)
+
+    def rule(name: str, cast: Callable) -> Callable[[Column], Column]:
+        aside = f"{name}{OTHER}"
+
+        def strict(column: Column) -> Column:
+            value = cast(column, types[name], name)
+            if aside not in types:
+                return value
+            return F.when(F.col(aside).isNull(), value).otherwise(
+                cast(F.col(aside), T.StringType(), name))
+        return strict
+
+    casts = {"price": strict_double, **dict.fromkeys(
+        ("sale_id", "customer_id", "product_id", "quantity"), strict_long)}
+    return apply_if_present(bronze, {name: rule(name, cast) for name, cast in casts.items()
+                                     if name in types}).drop(*[f"{name}{OTHER}" for name in casts])
 
 
 def silver_stock(bronze: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ the key column, not a rewrite of the history, and a replayed batch adds an
 empty delta. Plain append folders (the audit log) are written with
 ``mode('append')``.
 
+A table written by ``overwrite_partitions`` lies in one folder per value of a
+column instead. Each write replaces whole partitions and leaves the files of all
+others as they are.
+
 Versions and deltas pile up. ``compact`` rewrites a table as one snapshot whose
 number of files follows from its rows, then ``remove_superseded`` deletes the
 folders it replaces. A store object deletes only folders it wrote itself;
@@ -25,15 +29,16 @@ from __future__ import annotations
 
 import math
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from martforge.functions.casts import fit_columns
 from martforge.operators.merge import (
     HASH,
     LOAD,
-    align_columns,
-    common_types,
     merge_by_hash,
     merge_by_key,
 )
@@ -41,19 +46,11 @@ from martforge.operators.merge import (
 _PREFIX = "v"
 _DELTA = "d"
 _DIGITS = 8
+_PARTITIONED = "partitions"
 # Rows of one data file of a compacted table.
 ROWS_PER_FILE = 2_000_000
 
 
-def _union_widened(parts: list[DataFrame]) -> DataFrame:
-    table = parts[0]
-    for frame in parts[1:]:
-        columns = list(dict.fromkeys([*table.columns, *frame.columns]))
-        types = common_types(table, frame)
-        table = align_columns(table, columns, types).unionByName(align_columns(frame, columns, types))
-    return table
-
-
 class TableStore:
     """Versioned tables under ``root`` (any Hadoop-compatible file system)."""
 
@@ -111,14 +108,84 @@ class TableStore:
         A snapshot table reads its newest committed version; a delta table
         reads the union of its committed deltas.
         """
-        versions = self.versions(name)
-        base = versions[-1] if versions else 0
-        deltas = [d for d in self.deltas(name) if d > base]
-        if not versions and not deltas:
+        if self.exists(f"{self.table_path(name)}/{_PARTITIONED}"):
+            return self._read_partitioned(name)
+        live = self._live(name)
+        return self._union([self.spark.read.parquet(p) for p in live])
+
+    @staticmethod
+    def _union(parts: list[DataFrame]) -> DataFrame | None:
+        if not parts:
             return None
-        parts = ([self.spark.read.parquet(self._version_path(name, base))] if versions else [])
-        parts += [self.spark.read.parquet(self._delta_path(name, d)) for d in deltas]
-        return _union_widened(parts)
+        return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+    # parts of a table
+    def newest(self, name: str) -> int:
+        """The number of the newest committed part; 0 without any."""
+        return max([0, *self.versions(name), *self.deltas(name)])
+
+    def parts(self, name: str) -> list[tuple[str, int]]:
+        """The snapshot and deltas that ``read`` combines, as (kind, number)."""
+        base = max([0, *self.versions(name)])
+        return [(_PREFIX, base)] * bool(base) + [(_DELTA, d) for d in self.deltas(name) if d > base]
+
+    def _part_path(self, name: str, part: tuple[str, int]) -> str:
+        kind, number = part
+        return f"{self.table_path(name)}/{kind}{number:0{_DIGITS}d}"
+
+    def read_part(self, name: str, part: tuple[str, int]) -> DataFrame:
+        return self.spark.read.parquet(self._part_path(name, part))
+
+    def read_after(self, name: str, number: int) -> DataFrame | None:
+        """Rows of the parts written after ``number``; None without any.
+
+        A snapshot written since then counts as new in full.
+        """
+        fresh = [self.read_part(name, part) for part in self.parts(name) if part[1] > number]
+        return self._union(fresh)
+
+    def write_part(self, name: str, part: tuple[str, int], df: DataFrame) -> None:
+        """Write ``df`` as exactly ``part``, replacing what an interrupted write left of it."""
+        path = self._part_path(name, part)
+        df.write.mode("overwrite").parquet(path)
+        self._made.add(path)
+
+    # partitioned tables
+    def _read_partitioned(self, name: str) -> DataFrame:
+        path = f"{self.table_path(name)}/{_PARTITIONED}"
+        found = self.spark.read.parquet(path)
+        column = found.columns[-1]  # partition values are text, also where they look like dates
+        types = T.StructType([T.StructField(f.name, T.StringType() if f.name == column else f.dataType)
+                              for f in found.schema.fields])
+        return self.spark.read.schema(types).parquet(path)
+
+    def overwrite_partitions(self, name: str, df: DataFrame, column: str,
+                             values: list[str | None] | None) -> None:
+        """Replace the partitions ``values`` of the text column ``column`` by the rows of ``df``.
+
+        ``df`` holds rows of these partitions alone; one without rows is emptied.
+        Without ``values``, ``df`` is the table's first content. Partitions get as
+        many files as their size asks for.
+        """
+        path = f"{self.table_path(name)}/{_PARTITIONED}"
+        observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        counts = [F.count_if(F.col(column).eqNullSafe(F.lit(v))).alias(f"of_{i}")
+                  for i, v in enumerate(values or [])]
+        (df.select(*[c for c in df.columns if c != column], column)
+         .observe(observation, F.count(F.lit(1)).alias("rows"), *counts)
+         .hint("rebalance", column).write.partitionBy(column)
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+        found = observation.get
+        self.rows_written[name] = int(found["rows"])
+        emptied = [v for i, v in enumerate(values or []) if not found[f"of_{i}"]]
+        if emptied:
+            nothing = df.sparkSession.createDataFrame([], df.drop(column).schema)
+            folder_of = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog \
+                .ExternalCatalogUtils.getPartitionPathString
+            for value in emptied:
+                folder = f"{path}/{folder_of(column, value)}"
+                if self.exists(folder):
+                    nothing.write.mode("overwrite").parquet(folder)
 
     def deltas(self, name: str) -> list[int]:
         """Committed delta folders of a fact table, oldest first."""
@@ -137,9 +204,7 @@ class TableStore:
         fresh = batch if existing is None else batch.join(
             existing.select(key), key, "left_anti")
         if existing is not None:
-            types = common_types(existing, fresh)
-            fresh = align_columns(fresh, fresh.columns, {c: t for c, t in types.items()
-                                                   if t != "string"})
+            fresh = fit_columns(fresh, existing.schema)
         path = self._delta_path(name, self._next_version(name))
         self._made.add(path)
         observation = Observation(f"rows_{uuid.uuid4().hex[:8]}")
@@ -215,8 +280,8 @@ class TableStore:
         tables of streams that number versions by micro-batch.
         """
         table = self.read(name)
-        if table is None:
-            return []
+        if table is None or not self.parts(name):
+            return []  # partitions are always written whole
         files = max(1, math.ceil(table.count() / rows_per_file))
         if len(self._live(name)) > 1 or len(table.inputFiles()) != files:
             self.replace(name, table.repartition(files))
@@ -224,9 +289,7 @@ class TableStore:
 
     def _live(self, name: str) -> list[str]:
         """The folders that ``read`` combines."""
-        base = max([0, *self.versions(name)])
-        return ([self._version_path(name, base)] if base else []) + [
-            self._delta_path(name, d) for d in self.deltas(name) if d > base]
+        return [self._part_path(name, part) for part in self.parts(name)]
 
     def remove_superseded(self, name: str) -> list[str]:
         """Delete the table's folders that no read uses; only those this object wrote.

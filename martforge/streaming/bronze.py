@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from martforge.plans.bronze import bronze_customers
-from martforge.plans.erasure import without_erased
+from martforge.plans.erased import without_erased
 from martforge.sinks.store import TableStore
 from martforge.streaming.common import file_stream, run_until_caught_up
 

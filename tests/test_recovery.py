@@ -44,6 +44,14 @@ class CrashingStore(TableStore):
         self._count()
         return super().append_unseen(name, batch, key)
 
+    def write_part(self, name, part, df):
+        self._count()
+        return super().write_part(name, part, df)
+
+    def overwrite_partitions(self, name, df, column, values):
+        self._count()
+        return super().overwrite_partitions(name, df, column, values)
+
 
 def test_replay_after_a_crash_between_any_two_writes(spark, small_dir):
     lake = Lake(spark, small_dir)
@@ -61,8 +69,8 @@ def test_replay_after_a_crash_between_any_two_writes(spark, small_dir):
     stream.merge_dimension_batch(store, "customers", feeds.customer_pulls.where("pull_id <= 6"))
     stream.merge_dimension_batch(store, "products", feeds.product_pulls.where("pull_id <= 6"))
     stream.merge_dimension_batch(store, "stock", feeds.stock_docs)
-    for k in range(1, 5):
-        deliver(lambda: stream.add_sales_batch(store, sales[k]), k)
+    for k, crash_after in ((1, 1), (2, 2), (3, 3), (4, 5)):
+        deliver(lambda: stream.add_sales_batch(store, sales[k]), crash_after)
     deliver(lambda: stream.merge_dimension_batch(store, "customers", feeds.customer_pulls), 2)
     deliver(lambda: stream.merge_dimension_batch(store, "products", feeds.product_pulls), 4)
     columns = ["hash_key", "customer", "region", "category", "amount"]

@@ -26,11 +26,16 @@ UNDETERMINED = "und"
 _BANDS = 12
 # A band with fewer known texts takes the limit of the next shorter one.
 _LEAST_KNOWN = 50
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMERAL = re.compile(r"[^\W\d_]")
 # ASCII signs and digits say nothing about a language: they read as spaces.
 _LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 
 
+def _has_letter(text: str) -> bool:
+    """Whether a letter stands in ``text``; fractions and raised digits are none."""
+    return any(found.group().isalpha() for found in _LETTER_OR_NUMERAL.finditer(text))
+
+
 def _gram_counts(text: str) -> np.ndarray:
     """Counts of hashed byte trigrams of the lower-cased words, framed by spaces."""
     raw = text.lower().encode("utf-8", "surrogatepass").translate(_LETTERS_ONLY)
@@ -106,7 +111,7 @@ def _reach(texts: list[str], centroids: np.ndarray, idf: np.ndarray,
     """
     near: list[list[float]] = [[] for _ in range(_BANDS)]
     for size in (6 << k for k in range(_BANDS)):
-        cut = [t[:size] for t in texts if len(t) >= size and _LETTER.search(t[:size])]
+        cut = [t[:size] for t in texts if len(t) >= size and _has_letter(t[:size])]
         for at in range(0, len(cut), 512):
             part = cut[at:at + 512]
             cosines = (_vectors(part, idf) @ centroids.T).max(axis=1)
@@ -136,7 +141,7 @@ def fit_languages(labelled: DataFrame, *, per_language: int = 1500, centroids: i
         # Copies count once: they would be drawn all together.
         distinct = usable.where(F.col("lang") == language).dropDuplicates(["draw"])
         texts = hash_sample(distinct, "draw", per_language)
-        sample = sorted(t for (t,) in texts.select("text").collect() if _LETTER.search(t))
+        sample = sorted(t for (t,) in texts.select("text").collect() if _has_letter(t))
         if sample:
             known += sample[4::5]
             learned = [t for i, t in enumerate(sample) if i % 5 != 4]
@@ -162,7 +167,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, **options) -> DataF
     def predict(texts: pd.Series) -> pd.DataFrame:
         out = pd.DataFrame({"lang_pred": UNDETERMINED, "score": 0.0, "rejected": True},
                            index=range(len(texts)))
-        known = [i for i, t in enumerate(texts) if model and t and _LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if model and t and _has_letter(t)]
         for at in range(0, len(known), 512):
             rows = known[at:at + 512]
             some = [texts.iloc[i] for i in rows]

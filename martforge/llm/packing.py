@@ -28,6 +28,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 WINDOW = 2048
 POOL = 2048
@@ -47,6 +48,18 @@ def _encoding(vocabulary: str) -> tiktoken.Encoding:
                              mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs})
 
 
+@cache
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
+def _token_ids(vocabulary: str, text: str) -> list[int]:
+    try:
+        return _encoding(vocabulary).encode(text, allowed_special="all", disallowed_special=())
+    except ValueError:  # runs of a million spaces are too long for its pattern
+        return _tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def fill_window(lengths: list[int], counts: Callable[[int], int],
                 capacity: int) -> dict[int, int]:
     """How many pieces of each length fill ``capacity`` best; at least the longest piece.
@@ -155,12 +168,11 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, end_id: in
     columns = ["doc_id", "start", "ids", "length", "doc_tokens", "sequence_id", "offset"]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(vocabulary)
         packer = _Packer(TaskContext.get().partitionId() << 40)
         rows: list[tuple] = []
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode(text or "", allowed_special="all", disallowed_special=())
+                ids = _token_ids(vocabulary, text or "")
                 ids.append(end_id)
                 rows.extend(packer.add(doc, np.array(ids, "<u4")))
                 if len(rows) >= 4096:

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.sampling import hash_sample
+from martforge.llm.sampling import hash_sample, label_per_document
 from martforge.llm.text_stats import RATIOS, with_text_stats
 
 
@@ -43,6 +43,11 @@ class BinnedModel:
             total = total + (term.otherwise(float(weights[-1])) if cuts else float(weights[-1]))
         return 1 / (1 + F.exp(-total))
 
+    def logits(self, table: np.ndarray) -> np.ndarray:
+        """The log-odds of good quality for rows of the statistics."""
+        return self.bias + sum(np.asarray(weights)[np.searchsorted(cuts, column)]
+                               for cuts, weights, column in zip(self.cuts, self.weights, table.T))
+
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, *,
                             bins: int = 16, steps: int = 600, rate: float = 0.05,
@@ -80,6 +85,25 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return BinnedModel(tuple(tuple(map(float, c)) for c in cuts), tuple(parts), float(w[-1]))
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among the unlabelled ones.
+
+    A model that tells the two apart ranks the half of the rows it was not fitted on.
+    Among the documents it ranks highest nearly all are good, so there the unlabelled
+    ones are as frequent as the prior says, relative to the positives (Garg et al.,
+    "Mixture Proportion Estimation and PU Learning: A Modern Approach", NeurIPS 2021).
+    """
+    model = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5)
+    good, mixed = (np.sort(model.logits(rows[1::2] if len(rows) > 1 else rows))
+                   for rows in (positive, unlabelled))
+    at = np.unique(good)
+    share_good = 1 - np.searchsorted(good, at) / len(good)
+    share_mixed = 1 - np.searchsorted(mixed, at) / len(mixed)
+    noise = np.sqrt(1 / len(good)) + np.sqrt(1 / len(mixed))
+    best = np.argmin((share_mixed + noise) / share_good)
+    return float(np.clip(share_mixed[best] / share_good[best], 0.01, 0.99))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, web: DataFrame | None = None, *,
                   sample: int = 20_000, cut: float = 0.3) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``cut`` up) for every document.
@@ -87,11 +111,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, web: DataFrame | None = No
     ``labels`` (``doc_id``, ``quality``) holds the rows to learn from. Those
     marked 1 are the positives (at most about ``sample``); about ``sample`` rows
     of ``web`` (by default ``docs``) are the unlabelled text; the class prior is
-    the share of 1 among the labels. A null text counts as empty and gets that text's
+    the share of 1 among the labels or, if all are 1, estimated from both kinds of text
+    (``estimate_prior``). Of conflicting labels 0 counts. A null text counts as empty and gets that text's
     score. Without positives or unlabelled text every score is the prior.
     """
-    known = (labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-             .select("doc_id", "quality").dropDuplicates(["doc_id"]))
+    known = label_per_document(labels, "quality")
     prior = known.agg(F.avg("quality")).first()[0]
     ratios = [F.expr(sql).cast("double").alias(n) for n, sql in RATIOS.items()]
 
@@ -109,6 +133,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, web: DataFrame | None = No
         unlabelled = table(hash_sample((docs if web is None else web).select("doc_id", "text"),
                                        "doc_id", sample))
         if len(positive) and len(unlabelled):
+            if prior == 1:
+                prior = estimate_prior(positive, unlabelled)
             score = fit_positive_unlabelled(positive, unlabelled, float(prior)).score()
     return (scored.select("doc_id", score.alias("score"))
             .withColumn("predicted", (F.col("score") >= cut).cast("int")))

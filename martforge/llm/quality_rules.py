@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.llm.sampling import hash_sample
+from martforge.llm.sampling import hash_sample, label_per_document
 from martforge.llm.text_stats import RATIOS, with_text_stats
 
 
@@ -111,14 +111,13 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, sample: int = 20_000
     """Statistics, base checks and the learned verdict for every document.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
-    ``quality`` (0 or 1). Rules are learned from about ``sample`` labelled
+    ``quality`` (0 or 1; of conflicting labels 0 counts). Rules are learned from about ``sample`` labelled
     documents. A document fails the base checks with under 50 words, or when
     more than half of its words lie in three-word windows that repeat. A null
     text counts as empty and so fails; without usable labels only the base
     checks decide. One row per input row; other columns are ignored.
     """
-    known = hash_sample(labels.where(F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
-                        .select("doc_id", "quality").dropDuplicates(["doc_id"]), "doc_id", sample)
+    known = hash_sample(label_per_document(labels, "quality"), "doc_id", sample)
     # Broadcast is safe: the sample is bounded.
     labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id", "left_semi")
     names = list(RATIOS)

@@ -22,3 +22,9 @@ def hash_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
 def crc_fold(key: str, folds: int):
     """The fold (0 to ``folds`` - 1) of a row: CRC-32 of the key's text, modulo ``folds``."""
     return F.crc32(F.col(key).cast("string")) % folds
+
+
+def label_per_document(labels: DataFrame, label: str) -> DataFrame:
+    """One row per ``doc_id`` with a ``label`` (0 or 1); of conflicting ones 0 counts."""
+    return (labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+            .groupBy("doc_id").agg(F.min(label).alias(label)))

@@ -317,3 +317,11 @@ def test_trees_add_what_the_patterns_miss(spark):
     assert rows[251] == rows[252] == rows[253] == []
     assert all(len([s for s in rows[i] if s.strict]) == 4 for i in range(250))
     assert personal_data.redact("call +1 23", [(3, 5, 10)]) == "call <phone>"
+
+
+def test_long_white_space_has_the_ids_of_the_tokenizer(spark):
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 1_100_000
+    pieces = packing.pack_documents(docs_of(spark, [text])).orderBy("start").collect()
+    ids = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
+    theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert ids == theirs.encode(text, add_special_tokens=False).ids + [1]

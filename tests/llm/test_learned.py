@@ -27,7 +27,7 @@ def test_languages_of_held_out_documents(spark, medium_dir):
 
 
 def test_odd_texts_have_no_language(spark):
-    docs = docs_of(spark, ["123 !?", None, "", "hello there"]).selectExpr("*", "'en' AS lang")
+    docs = docs_of(spark, ["½ ² 123 !?", None, "", "hello there"]).selectExpr("*", "'en' AS lang")
     rows = language_id.identify_languages(docs, docs).orderBy("doc_id").collect()
     assert [r.lang_pred for r in rows] == ["und", "und", "und", "en"]
     assert [r.rejected for r in rows] == [True, True, True, False]
@@ -106,3 +106,21 @@ def test_long_texts_are_digested_in_pieces(monkeypatch):
     whole = fingerprints.fingerprint(text)
     monkeypatch.setattr(fingerprints, "_CHUNK", 1000)
     assert fingerprints.fingerprint(text) == whole
+
+
+def test_conflicting_labels_give_the_same_result_in_any_order(spark, medium_dir):
+    docs, labels = (jobs.read_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    both = labels.unionByName(labels.limit(40).selectExpr("doc_id", "1 - quality AS quality", "toxic"))
+    turned = both.repartition(7).orderBy("quality")
+    for run in (quality_classifier.score_quality, quality_rules.apply_quality_rules):
+        column = "score" if run is quality_classifier.score_quality else "kept"
+        one, other = ({r.doc_id: r[column] for r in run(docs, table).collect()} for table in (both, turned))
+        assert one == other
+
+
+def test_quality_from_trusted_positives_alone(spark, medium_dir):
+    docs, labels = (jobs.read_table(spark, medium_dir, n) for n in ("documents", "labels"))
+    scores = quality_classifier.score_quality(docs, labels.where("quality = 1 AND doc_id % 3 > 0"))
+    rows = scores.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    assert len(rows) > 50
+    assert sum(r.predicted == r.quality for r in rows) >= 0.93 * len(rows)

@@ -432,7 +432,7 @@ def load_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore(spark, scratch_dir(spark, "audit"))
     for _ in range(2):
         Refresh(Lake(spark, data_dir), store, next_run_id(store)).run()
-    return AuditLog(store).table()
+    return AuditLog(store).table().drop("run_id", "new_rows")
 
 
 def custom_table_transform(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,7 +124,10 @@ class Refresh:
                 f"stock={done.rows[marts.STOCK]}, unsold_products={done.rows[marts.UNSOLD]}")
 
     def run(self) -> list[dict]:
-        """Run the stages in order; returns the audit rows this pass appended."""
+        """Run the stages in order; returns the audit rows this call appended.
+
+        A run that was interrupted goes on after the last stage it logged.
+        """
         try:
             return self._run_stages()
         finally:
@@ -135,10 +138,19 @@ class Refresh:
         self._delivered = None
         self.store.clear_scratch()
 
+    def _rows(self, tables: list[str]) -> int:
+        return sum(self.store.read(name).count() for name in tables)
+
     def _run_stages(self) -> list[dict]:
-        logged = []
-        for step, stage in (("pipeline_bronze", self.bronze), ("pipeline_silver", self.silver),
-                            ("pipeline_gold", self.gold)):
+        logged, done = [], self.audit.of_run(self.run_id)
+        for step, stage, tables in (
+                ("pipeline_bronze", self.bronze, list(BRONZE.values())),
+                ("pipeline_silver", self.silver, list(SILVER.values())),
+                ("pipeline_gold", self.gold, [GOLD["sales"]])):
+            if step in done:
+                if done[step] == "ERROR":
+                    break
+                continue
             error: Exception | None = None
             for attempt in range(self.attempts):
                 try:
@@ -150,9 +162,11 @@ class Refresh:
                     if attempt + 1 < self.attempts and self.pause_seconds:
                         time.sleep(self.pause_seconds)
             if error is not None:
-                logged.append(self.audit.log(step, "ERROR", str(error) or type(error).__name__))
+                logged.append(self.audit.log(step, "ERROR", str(error) or type(error).__name__,
+                                             run_id=self.run_id))
                 break
-            logged.append(self.audit.log(step, "SUCCESS", message))
+            logged.append(self.audit.log(step, "SUCCESS", message, run_id=self.run_id,
+                                         new_rows=self.audit.new_rows(step, self._rows(tables))))
         return logged
 
 

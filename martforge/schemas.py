@@ -80,4 +80,6 @@ AUDIT = T.StructType([
     T.StructField("status", T.StringType()),
     T.StructField("message", T.StringType()),
     T.StructField("execution_time", T.TimestampType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("new_rows", T.LongType()),
 ])

@@ -1,5 +1,7 @@
 """The full refresh: bronze, then silver, then gold, with one audit row per stage.
 
+Tables that users define follow as a fourth stage where there are any.
+
 Bronze merges every dimension feed on record fingerprints and stamps each
 record seen in this run with the run's ``_refresh_id``; sales, immutable
 records, only add fingerprints bronze lacks. Silver cleans the records this
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.merge import HASH, LOAD
 from martforge.plans import bronze, marts, silver
+from martforge.plans.custom import TableDefinition, in_build_order, refresh_user_tables
 from martforge.plans.erased import without_erased
 from martforge.plans.lake import Lake
 from martforge.sinks.audit import AuditLog
@@ -48,7 +51,7 @@ class Refresh:
 
     def __init__(self, lake: Lake, store: TableStore, run_id: int,
                  stock_mart: str = "totals", attempts: int = 3, pause_seconds: float = 0.0,
-                 change_feed: bool = False):
+                 change_feed: bool = False, user_tables: list[TableDefinition] | None = None):
         self.lake = lake
         self.store = store
         self.run_id = run_id
@@ -57,6 +60,7 @@ class Refresh:
         self.pause_seconds = pause_seconds
         self.audit = AuditLog(store)
         self.change_feed = change_feed
+        self.user_tables = in_build_order(user_tables or [])
         self._delivered: DataFrame | None = None
 
     def delivered_sales(self) -> DataFrame:
@@ -123,6 +127,10 @@ class Refresh:
         return (f"gold rows written: sales={done.rows[marts.SALES]} in {months} months, "
                 f"stock={done.rows[marts.STOCK]}, unsold_products={done.rows[marts.UNSOLD]}")
 
+    def user(self) -> str:
+        written = refresh_user_tables(self.store, self.user_tables)
+        return f"user tables written: {', '.join(written) or 'none'}"
+
     def run(self) -> list[dict]:
         """Run the stages in order; returns the audit rows this call appended.
 
@@ -143,10 +151,12 @@ class Refresh:
 
     def _run_stages(self) -> list[dict]:
         logged, done = [], self.audit.of_run(self.run_id)
-        for step, stage, tables in (
-                ("pipeline_bronze", self.bronze, list(BRONZE.values())),
-                ("pipeline_silver", self.silver, list(SILVER.values())),
-                ("pipeline_gold", self.gold, [GOLD["sales"]])):
+        stages = [("pipeline_bronze", self.bronze, list(BRONZE.values())),
+                  ("pipeline_silver", self.silver, list(SILVER.values())),
+                  ("pipeline_gold", self.gold, [GOLD["sales"]])]
+        if self.user_tables:
+            stages.append(("pipeline_user", self.user, []))
+        for step, stage, tables in stages:
             if step in done:
                 if done[step] == "ERROR":
                     break

@@ -27,10 +27,12 @@ those of earlier processes are listed for whoever owns the storage.
 
 from __future__ import annotations
 
+import hashlib
 import math
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -261,6 +263,23 @@ class TableStore:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
+    def content(self, name: str) -> str:
+        """A digest that differs once the table's rows do; load stamps don't count.
+
+        Unchanged partitions keep their files, so a partitioned table is known by
+        the names of its files.
+        """
+        table = self.read(name)
+        if table is None:
+            return "absent"
+        if not self.parts(name):
+            return hashlib.md5("\n".join(sorted(table.inputFiles())).encode()).hexdigest()
+        columns = sorted(c for c in table.columns if not c.startswith("_"))
+        row = F.xxhash64(*[F.col(f"`{c}`") for c in columns], *[F.isnull(f"`{c}`") for c in columns])
+        found = table.select(row.alias("row")).agg(
+            F.count("row"), F.bit_xor("row"), F.sum(F.col("row").cast("decimal(38,0)"))).first()
+        return ":".join(map(str, [*columns, *found]))
+
     # upkeep
     def data_files(self, name: str) -> int:
         """Data files stored for a table, those of superseded folders included."""
@@ -335,6 +354,27 @@ class TableStore:
         """Upsert ``batch`` on ``keys``; unmatched rows stay."""
         return self.replace(name, merge_by_key(self.read(name), batch, keys))
 
+    def create_file(self, name: str) -> bool:
+        """Create an empty file; False if it exists. Of several callers one succeeds.
+
+        Needs storage that creates files exclusively, as local disks and HDFS do.
+        """
+        fs, p = self._fs(f"{self.root}/{name}")
+        fs.mkdirs(p.getParent())
+        if p.toUri().getScheme() in (None, "file"):
+            try:
+                open(p.toUri().getPath(), "x").close()
+                return True
+            except FileExistsError:
+                return False
+        try:
+            fs.create(p, False).close()
+            return True
+        except Py4JJavaError:
+            if fs.exists(p):
+                return False
+            raise
+
     # append-only tables
     def append_path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -16,7 +16,7 @@ from martforge.functions import capitalize, normalized_names, parse_iso_date
 from martforge.functions import content_hash as record_hash
 from martforge.operators import sketches
 from martforge.operators.sequence import global_row_number
-from martforge.plans import analytics, bronze, gold, registration, reports, silver
+from martforge.plans import analytics, bronze, gold, names, registration, reports, silver
 from martforge.plans.custom import TableDefinition
 from martforge.plans.refresh import Refresh, next_run_id
 from martforge.plans.current import current_customers as pick_current_customers
@@ -371,6 +371,12 @@ def request_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return registration.request_rejection_rates(registered, feeds.sale_requests)
 
 
+def correct_rejected_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list entry meant by each requested name that its list lacks."""
+    feeds = Feeds(spark, data_dir)
+    return names.correct_rejected_names(feeds.sale_requests, feeds.customer_list, feeds.price_list)
+
+
 def register_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and register every sale request; append accepted sales.
 

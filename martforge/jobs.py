@@ -366,9 +366,8 @@ def quote_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_rejection_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily share of rejected requests by reason."""
     feeds = Feeds(spark, data_dir)
-    registered = registration.register_sales(feeds.sale_requests, feeds.customer_list,
-                                             feeds.price_list, feeds.sale_records)
-    return registration.request_rejection_rates(registered, feeds.sale_requests)
+    return registration.request_rejection_rates(registration.validate_requests(
+        feeds.sale_requests, feeds.customer_list, feeds.price_list))
 
 
 def correct_rejected_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from martforge.plans import bronze, marts, silver
 from martforge.plans.custom import TableDefinition, in_build_order, refresh_user_tables
 from martforge.plans.erased import without_erased
 from martforge.plans.lake import Lake
+from martforge.plans.withdrawal import without_withdrawn
 from martforge.sinks.audit import AuditLog
 from martforge.sinks.store import TableStore
 
@@ -78,7 +79,8 @@ class Refresh:
     def bronze_counts(self) -> dict[str, int]:
         """Merge the four feeds into their bronze tables; rows per table after."""
         lake = self.lake
-        batches = {"customers": without_erased(self.store, lake.bronze_customers),
+        customers = bronze.bronze_customers(without_withdrawn(self.store, lake.feeds.customer_pulls))
+        batches = {"customers": without_erased(self.store, customers),
                    "products": lake.bronze_products, "stock": lake.bronze_stock,
                    "sales": self.delivered_sales()}
         counts = {}

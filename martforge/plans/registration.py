@@ -9,7 +9,7 @@ numbering is distributed (see ``martforge.operators.sequence``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import local_date, utc_offset_minutes, wall_clock_text
@@ -148,12 +148,13 @@ def quote_sales(requests: DataFrame, price_list: DataFrame) -> DataFrame:
         wall_clock_text(F.col("requested_at")).alias("local_time"))
 
 
-def request_rejection_rates(registered: DataFrame, requests: DataFrame) -> DataFrame:
-    """Daily share of requests per status, by Berlin local date."""
-    dated = registered.select("request_id", "status").join(
-        requests.select("request_id", local_date(F.col("requested_at")).alias("day")),
-        "request_id").where(F.col("day").isNotNull())
+def request_rejection_rates(validated: DataFrame) -> DataFrame:
+    """Daily share of requests per status, by Berlin local date.
+
+    Takes the result of ``validate_requests``; nothing needs a sale id.
+    """
+    dated = validated.select(local_date(F.col("requested_at")).alias("day"), "status") \
+        .where(F.col("day").isNotNull())
     per = dated.groupBy("day", "status").agg(F.count(F.lit(1)).alias("requests"))
-    totals = per.groupBy("day").agg(F.sum("requests").alias("__all"))
-    return per.join(totals, "day").select(
-        "day", "status", "requests", (F.col("requests") / F.col("__all")).alias("share"))
+    share = F.col("requests") / F.sum("requests").over(Window.partitionBy("day"))
+    return per.select("day", "status", "requests", share.alias("share"))

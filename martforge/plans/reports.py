@@ -7,7 +7,7 @@ partial row per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,15 +100,18 @@ def repeat_purchase_cohorts(gold_sales: DataFrame) -> DataFrame:
     """Monthly first-purchase cohorts and their active buyers in later months."""
     dated = gold_sales.where(F.col("sale_date").isNotNull()).select(
         "customer_id", F.substring("sale_date", 1, 7).alias("month"))
-    active = dated.distinct()
-    cohort = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
-    sizes = cohort.groupBy("cohort").agg(F.count(F.lit(1)).alias("size"))
-    counts = (active.join(cohort, "customer_id").groupBy("cohort", "month")
-              .agg(F.count(F.lit(1)).alias("active")))
+    # A customer's months are few; the sales are read once.
+    buyers = dated.groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+    cohort = F.array_min("months")
+    counts = (buyers.select(cohort.alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active")))
+    # All of a cohort buy in its first month, which gives its size.
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("active"))).over(
+        Window.partitionBy("cohort"))
     months = F.months_between(F.to_date(F.concat(F.col("month"), F.lit("-01"))),
                               F.to_date(F.concat(F.col("cohort"), F.lit("-01"))))
-    return counts.join(sizes, "cohort").select(
-        "cohort", "month", F.round(months).cast("int").alias("offset"), "size", "active")
+    return counts.select("cohort", "month", F.round(months).cast("int").alias("offset"),
+                         size.alias("size"), "active")
 
 
 def feed_quality_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 from martforge.plans.bronze import bronze_customers
 from martforge.plans.erased import without_erased
+from martforge.plans.withdrawal import without_withdrawn
 from martforge.sinks.store import TableStore
 from martforge.streaming.common import file_stream, run_until_caught_up
 
@@ -22,7 +23,8 @@ def merge_customer_batch(store: TableStore, batch: DataFrame, batch_id: int) ->
     """
     from martforge.operators.merge import merge_by_hash
     previous = store.read_before(TABLE, batch_id + 1)
-    merged = merge_by_hash(previous, without_erased(store, bronze_customers(batch)))
+    merged = merge_by_hash(previous, without_erased(
+        store, bronze_customers(without_withdrawn(store, batch))))
     store.write_version(TABLE, batch_id + 1, merged)
 
 

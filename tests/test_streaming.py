@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from martforge.sinks.store import TableStore
 from martforge.streaming.registration import REGISTRATIONS, SALES, register_batch
+from martforge.streaming.totals import SUMS, add_totals_batch, daily_totals
 
 
 def test_replayed_registration_batch_changes_nothing(spark, small_dir):
@@ -29,3 +30,21 @@ def test_replayed_registration_batch_changes_nothing(spark, small_dir):
     ids = sorted(r.sale_id for r in sales_after)
     assert ids == list(range(101, 101 + len(ids)))
     assert len({r.request_id for r in sales_after}) == len(sales_after)
+
+
+def test_daily_totals_count_records_once_and_survive_replays(spark):
+    # Sales made up for the test: a repeat in a later batch, one without a date or a price.
+    first = [(1, 1, 1, 2, 1.5, "2024-03-01 10:00:00"), (2, 1, 1, 1, 2.0, "2024-03-02 10:00:00"),
+             (2, 1, 1, 1, 2.0, "2024-03-02 10:00:00"), (3, 1, 1, 1, 2.0, None)]
+    second = [(1, 1, 1, 2, 1.5, "2024-03-01 10:00:00"), (4, 2, 1, 4, None, "2024-03-01 23:00:00"),
+              (5, 2, 1, None, 3.0, "2024-03-09 08:00:00")]
+    schema = ("sale_id bigint, customer_id bigint, product_id bigint, quantity bigint, "
+              "price double, sale_date string")
+    batches = [spark.createDataFrame(rows, schema) for rows in (first, [], second)]
+    store = TableStore(spark, tempfile.mkdtemp(prefix="totals-"))
+    expected = {"2024-03-01": (2, 6, 3.0), "2024-03-02": (1, 1, 2.0), "2024-03-09": (1, None, None)}
+    for number in (0, 1, 2, 2, 1):  # the last two are replays
+        add_totals_batch(store, batches[number], number)
+    assert {str(r.day): (r.sales, r.units, r.revenue) for r in daily_totals(store).collect()} == expected
+    stored = store.read(SUMS)
+    assert stored.count() == 4  # a row per day and batch

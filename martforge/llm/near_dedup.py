@@ -14,7 +14,10 @@ them, full shingle sets confirm them.
 4. A star can miss a link between two edited copies. Documents that shared a
    bucket but lie outside their neighbourhood's largest group are therefore
    compared with all of it, in blocks of bounded size: sketches first, full
-   sets for what they let pass.
+   sets for what they let pass. Many pages of one template can form a large
+   neighbourhood without being near duplicates. Such a neighbourhood is first
+   split: alike sets always share one of their rarest shingles, so only
+   documents that do stay together.
 5. Connected components of all confirmed links give the groups.
 
 The hash family misses a pair at the threshold with a chance of (1 - 0.8^5)^32,
@@ -153,11 +156,69 @@ def _bitmaps(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), np.uint64).reshape(len(column), -1)
 
 
-def _missed_links(members: DataFrame, size: int, percent: int) -> DataFrame:
+def _component_sizes(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents per component (n), and per neighbourhood (total, top: its largest component)."""
+    sizes = members.groupBy("neighbourhood", "component").agg(F.count(F.lit(1)).alias("n"))
+    return sizes, sizes.groupBy("neighbourhood").agg(F.sum("n").alias("total"), F.max("n").alias("top"))
+
+
+def _rare_shingles(members: DataFrame, size: int, percent: int) -> DataFrame:
+    """The shingles (``shingle``) by which each document could meet one that is alike.
+
+    Put the shingles of all documents in one order, from rare to common. Of two sets
+    that are alike to ``percent`` %, the first (100 - percent) % of each, and one more,
+    have a shingle in common. Those that stand in one document alone come first and
+    meet nothing, so they only use up places.
+    """
+    def explode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for key, component, text in zip(batch["id"], batch["component"], batch["text"]):
+                items = shingles(text, size).view(np.int64)
+                yield pd.DataFrame({"id": key, "component": component, "n": len(items),
+                                    "shingle": items})
+
+    items = materialize(members.select("id", "component", "text").mapInPandas(
+        explode, "id bigint, component bigint, n bigint, shingle bigint"), "near-shingles")
+    common = items.groupBy("shingle").agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    shared = items.join(common, "shingle").groupBy("id", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
+    places = F.expr(f"n - ceil(n * {percent} / 100) + 1 - (n - size(shared))").cast("int")
+    return shared.withColumn("places", places).where("places > 0").select(
+        "id", "component", F.explode(F.slice("shared", 1, F.col("places"))["shingle"]).alias("shingle"))
+
+
+def _split_crowded(members: DataFrame, around: DataFrame, size: int, percent: int) -> DataFrame:
+    """``around`` (component, neighbourhood) with large neighbourhoods split by rare shingles.
+
+    Only those are split in which more than one block of documents lies outside the
+    largest component. Components that share no rare shingle with another drop out.
+    """
+    crowded = materialize(_component_sizes(members)[1].where(F.col("total") - F.col("top") > _BLOCK)
+                          .select("neighbourhood"), "near-crowded")
+    if crowded.isEmpty():
+        return around
+    crowded = bounded_broadcast(crowded)
+    inside = members.join(crowded, "neighbourhood", "left_semi")
+    rare = materialize(_rare_shingles(inside, size, percent), "near-rare")
+    between = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")
+                                          ).where("low != high").select("shingle")
+    meeting = materialize(
+        rare.join(between, "shingle").withColumnRenamed("shingle", "neighbourhood")
+        .join(members.select("id", "odd"), "id").withColumn("text", F.lit(None).cast("string")),
+        "near-meeting")
+    near = materialize(_missed_links(meeting, size, percent, exact=False), "near-close")
+    ends = near.select(F.col("u").alias("node")).unionByName(near.select(F.col("v").alias("node")))
+    split = connected_components(near, ends).select(
+        F.col("node").alias("component"), F.col("component").alias("neighbourhood"))
+    return around.join(crowded, "neighbourhood", "left_anti").select(*split.columns).unionByName(split)
+
+
+def _missed_links(members: DataFrame, size: int, percent: int, exact: bool = True) -> DataFrame:
     """Links (u, v) between components of a neighbourhood that no star has found.
 
     ``members`` has id, component, neighbourhood, text and odd. Everything
     outside a neighbourhood's largest component meets the whole neighbourhood.
+    Unless ``exact``, the sketches alone decide and no text is needed.
     """
     most = _most_differing_bits(percent / 100)
 
@@ -176,17 +237,16 @@ def _missed_links(members: DataFrame, size: int, percent: int) -> DataFrame:
                     for k in np.flatnonzero(bits <= most):
                         if labels[k] in done:
                             continue
-                        own = shingles(a["text"], size) if own is None else own
-                        if k not in sets:
-                            sets[k] = shingles(others[k]["text"], size)
-                        if _linked(own, sets[k], percent):
+                        if exact:
+                            own = shingles(a["text"], size) if own is None else own
+                            if k not in sets:
+                                sets[k] = shingles(others[k]["text"], size)
+                        if not exact or _linked(own, sets[k], percent):
                             found.append((a["component"], labels[k]))
                             done.add(labels[k])
             yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
-    sizes = members.groupBy("neighbourhood", "component").agg(F.count(F.lit(1)).alias("n"))
-    shape = sizes.groupBy("neighbourhood").agg(
-        F.sum("n").alias("total"), F.max("n").alias("top"), F.count(F.lit(1)).alias("parts"))
+    sizes, shape = _component_sizes(members)
     largest = (sizes.join(shape, "neighbourhood").where("n = top").groupBy("neighbourhood")
                .agg(F.min("component").alias("largest"), F.first("total").alias("total"),
                     F.first("top").alias("top")))
@@ -250,9 +310,11 @@ def near_duplicates(docs: DataFrame, *, size: int = 5, percent: int = 80) -> Dat
         apart.select(F.col("v").alias("node"))).distinct()
     around = connected_components(apart, nodes).select(
         F.col("node").alias("component"), F.col("component").alias("neighbourhood"))
+    grouped_texts = texts.join(groups.withColumnRenamed("node", "id"), "id")
+    around = materialize(around, "near-around")
+    around = _split_crowded(grouped_texts.join(around, "component"), around, size, percent)
     missed = materialize(_missed_links(
-        texts.join(groups.withColumnRenamed("node", "id"), "id").join(around, "component"),
-        size, percent), "near-missed")
+        grouped_texts.join(around, "component"), size, percent), "near-missed")
     ends = missed.select(F.col("u").alias("node")).unionByName(
         missed.select(F.col("v").alias("node"))).distinct()
     merged = connected_components(missed, ends).select(

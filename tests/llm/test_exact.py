@@ -74,6 +74,31 @@ def test_near_duplicate_groups_equal_brute_force(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def template_pages(n, shared=60, own=40, seed=7):
+    """Pages made up for the test: all share a long passage and are otherwise unlike."""
+    draw = random.Random(seed)
+    word = lambda: "".join(draw.choices("abcdefghij", k=7))
+    passage = [word() for _ in range(shared)]
+    return [" ".join([*passage, *[word() for _ in range(own)]]) for _ in range(n)]
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_crowded_neighbourhoods_equal_brute_force(spark, monkeypatch, size):
+    monkeypatch.setattr(near_dedup, "_BLOCK", 8)
+    pages = template_pages(150)
+    edited = [" ".join(w if i % 29 else "edited" for i, w in enumerate(p.split(), 5)) for p in pages[::5]]
+    texts = pages + edited + invented_texts(250, seed=4)
+    got = near_dedup.near_duplicates(docs_of(spark, texts), size=size).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(texts, size)
+
+
+def test_pages_of_one_template_share_no_rare_shingle(spark):
+    docs = docs_of(spark, template_pages(300) + ["a b c d e f g h", "a b c d e f g x"]).select(
+        F.col("doc_id").alias("id"), F.col("doc_id").alias("component"), "text")
+    rare = near_dedup._rare_shingles(docs, 2, 80).select("id").distinct().collect()
+    assert {r.id for r in rare} == {300, 301}
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(docs_of(spark, ["a"]).limit(0)).count() == 0
 

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.functions.casts import fit_columns
+from martforge.operators.clustering import cluster_rows
 from martforge.operators.merge import (
     HASH,
     LOAD,
@@ -291,18 +292,29 @@ class TableStore:
             found += files.next().getPath().getName().startswith("part-")
         return found
 
-    def compact(self, name: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    def compact(self, name: str, rows_per_file: int = ROWS_PER_FILE,
+                cluster_by: tuple[str, ...] = ()) -> list[str]:
         """Rewrite a table as one snapshot of evenly filled files; same rows.
 
-        A table that already has that form is left as it is. Returns the
+        With ``cluster_by``, rows that are alike in these columns share files, so that
+        a filter on any of them skips most files. A table that already has the
+        form asked for is left as it is. Returns the
         superseded folders that remain (see ``remove_superseded``). Not for the
         tables of streams that number versions by micro-batch.
         """
         table = self.read(name)
         if table is None or not self.parts(name):
             return []  # partitions are always written whole
-        files = max(1, math.ceil(table.count() / rows_per_file))
-        if len(self._live(name)) > 1 or len(table.inputFiles()) != files:
+        rows = table.count()
+        files = max(1, math.ceil(rows / rows_per_file))
+        live = self._live(name)
+        if cluster_by:
+            # An empty file beside the data tells how a snapshot is laid out.
+            layout = f"_clustered-{'-'.join(cluster_by)}-{rows_per_file}"
+            if len(live) > 1 or not self.exists(f"{live[0]}/{layout}"):
+                self.replace(name, cluster_rows(table, list(cluster_by), rows, files))
+                self.create_file(f"{self._live(name)[0].removeprefix(self.root + '/')}/{layout}")
+        elif len(live) > 1 or len(table.inputFiles()) != files:
             self.replace(name, table.repartition(files))
         return self.remove_superseded(name)
 

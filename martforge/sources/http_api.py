@@ -2,6 +2,7 @@
 
 Each URL is fetched by an executor task, so many endpoints (or pages) load in
 parallel; a JSON array gives one row per element and a single object one row.
+Responses are decoded as they arrive, so their length doesn't matter.
 An HTTP error or a malformed body fails the read. Records are typed by the
 schema the caller passes; a ``_source`` column names the URL.
 
@@ -12,13 +13,18 @@ schema the caller passes; a ``_source`` column names the URL.
 
 from __future__ import annotations
 
+import codecs
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from martforge.sources.json_stream import json_records
+
 SOURCE_COLUMN = "_source"
+# Bytes read from a response at a time.
+_PIECE = 1 << 16
 
 
 class UrlPartition(InputPartition):
@@ -37,23 +43,19 @@ class ApiJsonReader(DataSourceReader):
         return [UrlPartition(u) for u in self.urls]
 
     def read(self, partition: UrlPartition):
-        import json as _json
         import urllib.request
 
         with urllib.request.urlopen(partition.url, timeout=self.timeout) as response:
             status = getattr(response, "status", None) or 200
             if status >= 400:
                 raise OSError(f"{partition.url}: HTTP {status}")
-            body = response.read()
-        data = _json.loads(body)
-        records = [data] if isinstance(data, dict) else data
-        if not isinstance(records, list):
-            raise ValueError(f"{partition.url}: expected a JSON array or object")
-        names = [f.name for f in self.schema.fields if f.name != SOURCE_COLUMN]
-        for record in records:
-            if not isinstance(record, dict):
-                raise ValueError(f"{partition.url}: array element is not an object")
-            yield tuple(record.get(n) for n in names) + (partition.url,)
+            names = [f.name for f in self.schema.fields if f.name != SOURCE_COLUMN]
+            body = codecs.iterdecode(iter(lambda: response.read(_PIECE), b""), "utf-8-sig")
+            try:
+                for record in json_records(body):
+                    yield tuple(record.get(n) for n in names) + (partition.url,)
+            except ValueError as error:
+                raise ValueError(f"{partition.url}: {error}") from error
 
 
 class ApiJsonDataSource(DataSource):

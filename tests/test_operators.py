@@ -163,6 +163,24 @@ def test_basket_slicing_gives_same_pairs(spark, small_dir, monkeypatch):
     assert sorted(plain) == sorted(sliced)
 
 
+def test_pairs_of_large_baskets_are_counted_where_they_arise(spark):
+    rows = [(1, f"2024-01-0{day} 10:00:00", product) for day, products in
+            ((1, range(0, 120)), (2, range(60, 180)), (3, range(100, 130))) for product in products]
+    rows += [(2, "2024-01-01 09:00:00", p) for p in (7, 7, 150)] + [(2, None, 3)]
+    sales = spark.createDataFrame(rows, "customer_id long, sale_date string, product_id long")
+    baskets = collections.defaultdict(set)
+    for customer, date, product in rows:
+        if date:
+            baskets[customer, date[:10]].add(product)
+    pairs = collections.Counter((a, b) for items in baskets.values() for a in items for b in items
+                                if a < b)
+    found = analytics.product_pairs_same_day(sales)
+    assert sorted(map(tuple, found.collect())) == sorted((*p, n) for p, n in pairs.items() if n > 1)
+    # A join of baskets or an aggregate over pairs would shuffle far more rows than there are sales.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "HashAggregate(keys=[product_a" not in plan
+
+
 def test_export_is_newest_first_with_header(spark, small_dir):
     df = jobs.export_sales_csv(spark, small_dir)
     rows = df.collect()

@@ -218,7 +218,8 @@ def _missed_links(members: DataFrame, size: int, percent: int, exact: bool = Tru
 
     ``members`` has id, component, neighbourhood, text and odd. Everything
     outside a neighbourhood's largest component meets the whole neighbourhood.
-    Unless ``exact``, the sketches alone decide and no text is needed.
+    Unless ``exact``, the sketches alone decide and no text is needed. Components that
+    links of the same two blocks already connect, also by way of others, get no further link.
     """
     most = _most_differing_bits(percent / 100)
 
@@ -231,11 +232,13 @@ def _missed_links(members: DataFrame, size: int, percent: int, exact: bool = Tru
                 odd = _bitmaps(pd.Series([o["odd"] for o in others]))
                 labels = np.array([o["component"] for o in others])
                 sets: dict[int, np.ndarray] = {}
-                for a in apart:
+                # For each component, the group that the links found here put it in.
+                group = np.array([*labels, *(a["component"] for a in apart)])
+                for a, at in zip(apart, range(len(others), len(group))):
                     bits = np.bitwise_count(odd ^ np.frombuffer(a["odd"], np.uint64)).sum(axis=1)
-                    own, done = None, {a["component"]}
-                    for k in np.flatnonzero(bits <= most):
-                        if labels[k] in done:
+                    own = None
+                    for k in np.flatnonzero((bits <= most) & (group[:len(others)] != group[at])):
+                        if group[k] == group[at]:
                             continue
                         if exact:
                             own = shingles(a["text"], size) if own is None else own
@@ -243,7 +246,7 @@ def _missed_links(members: DataFrame, size: int, percent: int, exact: bool = Tru
                                 sets[k] = shingles(others[k]["text"], size)
                         if not exact or _linked(own, sets[k], percent):
                             found.append((a["component"], labels[k]))
-                            done.add(labels[k])
+                            group[group == group[k]] = group[at]
             yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
 
     sizes, shape = _component_sizes(members)

@@ -350,3 +350,19 @@ def test_long_white_space_has_the_ids_of_the_tokenizer(spark):
     ids = np.frombuffer(b"".join(p.ids for p in pieces), "<u4").tolist()
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     assert ids == theirs.encode(text, add_special_tokens=False).ids + [1]
+
+
+def test_alike_documents_of_one_neighbourhood_get_few_links(spark):
+    common = " ".join(f"word{i}" for i in range(60))
+    texts = {i: f"{common} page{i}" for i in range(90)}
+    rows = [(i, i, 0, text, bytearray(near_dedup._signature(near_dedup.shingles(text, 5))[1]))
+            for i, text in texts.items()]
+    members = spark.createDataFrame(
+        rows, "id long, component long, neighbourhood long, text string, odd binary")
+    for exact in (True, False):
+        links = [tuple(r) for r in near_dedup._missed_links(members, 5, 80, exact).collect()]
+        assert len(links) == len(texts) - 1
+        reached = {0}
+        for _ in texts:
+            reached |= {x for link in links if reached & set(link) for x in link}
+        assert reached == set(texts)

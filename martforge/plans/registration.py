@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from martforge.functions import local_date, utc_offset_minutes, wall_clock_text
 from martforge.operators.joins import bounded_broadcast, broadcast_within_limit
 from martforge.operators.sequence import global_row_number
+from martforge.session import materialize
 
 STATUS_ACCEPTED = "accepted"
+# Name lists are broadcast up to this size only: several writers or micro-batches may hold
+# theirs in the driver at once, each several times as large as its text.
+NAMES_LIMIT = 16 * 1024 * 1024
 
 
 def customer_lookup(customer_list: DataFrame) -> DataFrame:
@@ -89,7 +93,7 @@ def validate_requests(requests: DataFrame, customer_list: DataFrame,
         [customer_lookup(customer_list).select("customer_name", "customer_id"),
          product_lookup(price_list).select("product_name", "product_id", "price")],
         [customer_list.select("customer_name", "customer_id"),
-         price_list.select("product_name", "product_id", "price")])
+         price_list.select("product_name", "product_id", "price")], NAMES_LIMIT)
     resolved = (requests.join(customers, "customer_name", "left")
                 .join(products, "product_name", "left"))
     status = (F.when(F.col("quantity").isNull() | (F.col("quantity") < 1), "invalid_quantity")
@@ -110,7 +114,8 @@ def register_sales(requests: DataFrame, customer_list: DataFrame, price_list: Da
     sale columns and keep the requested quantity. The current maximum is read
     from ``sale_records`` unless ``base`` gives it.
     """
-    checked = validate_requests(requests, customer_list, price_list)
+    # Written once, as both the numbering and the result need it.
+    checked = materialize(validate_requests(requests, customer_list, price_list), "checked-requests")
     if base is None:
         base = (max_sale_id(sale_records) if sale_records is not None else None) or 0
     accepted = checked.where(F.col("status") == STATUS_ACCEPTED)

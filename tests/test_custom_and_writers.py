@@ -8,12 +8,13 @@ from graphlib import CycleError
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans import writers
+from martforge.plans import registration, writers
 from martforge.plans.custom import TableDefinition, refresh_user_tables
 from martforge.plans.lake import Lake
 from martforge.plans.refresh import Refresh
 from martforge.session import scratch_dir
 from martforge.sinks.store import TableStore
+from martforge.sources.feeds import Feeds
 
 
 def doubled(name, source):
@@ -73,3 +74,10 @@ def test_a_stopped_writer_adds_only_what_is_missing(spark):
         seen.append({r.request_id: r.sale_id for r in writers.all_sales(store).collect()})
     assert [len(s) for s in seen] == [30, 40, 40] and seen[0].items() <= seen[1].items() == seen[2].items()
     assert len(set(seen[2].values())) == 40 == writers.all_sales(store).count()
+
+
+def test_names_are_looked_up_once_per_registration(spark, small_dir):
+    feeds = Feeds(spark, small_dir)
+    registered = registration.register_sales(feeds.sale_requests, feeds.customer_list,
+                                             feeds.price_list, base=0)
+    assert not [f for f in registered.inputFiles() if "_list" in f]

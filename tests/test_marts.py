@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from martforge.plans import bronze, marts, silver
+from martforge.plans import bronze, gold, marts, silver
 from martforge.plans.lake import Lake
 from martforge.plans.refresh import Refresh, next_run_id
 from martforge.session import scratch_dir
@@ -83,3 +84,24 @@ def test_stored_types_stay_and_no_value_is_lost(spark):
     for load in loads:
         merged.merge_hash("t", bronze.bronze_sales(load))
     assert merged.read("t").schema["quantity"].dataType.typeName() == "long"
+
+
+def test_sales_mart_is_the_same_however_its_rows_move(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    sales = lake.silver_sales.withColumn("month", marts.sale_month())
+    tables = (sales, lake.current_customers, lake.current_products)
+    plain = gold.gold_sales(*tables).collect()
+    for hot in ((None, None), ([1], None), ([], [])):
+        found = gold.gold_sales(*tables, *hot, spread_by="month")
+        assert_same_rows(found.drop("month").collect(), plain)
+        # What moves to its month has fingerprints as bytes.
+        assert "unhex" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stored_tables_are_compact(spark, small_dir, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    sales = Lake(spark, small_dir).bronze_sales
+    store.append_unseen("sales", sales)
+    files = [pq.ParquetFile(f).metadata for f in tmp_path.rglob("*.parquet")]
+    codecs = {m.row_group(g).column(0).compression for m in files for g in range(m.num_row_groups)}
+    assert codecs == {"ZSTD"}

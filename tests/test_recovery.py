@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from martforge import jobs
 from martforge.functions.casts import strict_double, strict_long
 from martforge.functions.dates import parse_instant
-from martforge.plans import analytics, bronze, gold, reports
+from martforge.plans import analytics, bronze, gold, marts, reports, silver
 from martforge.plans.lake import Lake
 from martforge.plans.refresh import Refresh, next_run_id
-from martforge.session import scratch_dir
+from martforge.session import materialize, scratch_dir
 from martforge.sinks.store import TableStore
 from martforge.streaming import refresh as stream
 from tests.conftest import assert_same_rows
@@ -196,6 +196,51 @@ def test_change_feed_by_hand(spark):
     assert got == {"b": ("update", ["n", "region"]), "d": ("insert", None)}
 
 
+def test_change_feed_is_whole_after_an_interrupted_refresh(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    store = CrashingStore(spark, scratch_dir(spark, "feed-test"))
+    earlier = silver.silver_customers(bronze.bronze_customers(
+        lake.feeds.customer_pulls.where("pull_id <= 6")))
+    for name, table in (("customers", earlier), ("products", lake.silver_products),
+                        ("stock", lake.silver_stock)):
+        store.replace(f"silver/{name}", table)
+    store.append_unseen(marts.SILVER_SALES, lake.silver_sales.where("sale_date < '2025-01-01'"))
+    marts.refresh_marts(store, change_feed=True)
+    before = materialize(store.read(marts.SALES).drop(marts.MONTH), "feed-before")
+    assert store.read(marts.CHANGES).where("change = 'insert'").count() == before.count()
+    store.replace("silver/customers", lake.silver_customers)
+    store.append_unseen(marts.SILVER_SALES, lake.silver_sales)
+    store.writes_left = 2  # the feed and the months of the mart
+    with pytest.raises(Crash):
+        marts.refresh_marts(store, change_feed=True)
+    marts.refresh_marts(store, change_feed=True)
+    expected = gold.change_feed(before, store.read(marts.SALES).drop(marts.MONTH))
+    assert {r.change for r in expected.select("change").distinct().collect()} == {"insert", "update"}
+    assert_same_rows(store.read(marts.CHANGES).select(*expected.columns).collect(), expected.collect())
+
+
+class ScratchStore(TableStore):
+    """Remembers which intermediate results were written."""
+
+    def replace_scratch(self, label, df):
+        self.labels = [*getattr(self, "labels", []), label]
+        return super().replace_scratch(label, df)
+
+
+def test_repeated_refresh_writes_no_further_copy_of_the_sales(spark, small_dir):
+    lake = Lake(spark, small_dir)
+    store = ScratchStore(spark, scratch_dir(spark, "repeat-test"))
+    early = Lake(spark, small_dir, sale_records=lake.feeds.sale_records.where("sale_id % 2 = 0"))
+    for run_id, source in enumerate((early, lake, lake), 1):
+        refresh = Refresh(source, store, run_id)
+        refresh.bronze()
+        refresh.silver()
+        refresh.silver()  # a further attempt adds nothing
+    assert "delivered-sales" not in getattr(store, "labels", [])
+    expected = lake.silver_sales
+    assert_same_rows(store.read("silver/sales").select(*expected.columns).collect(), expected.collect())
+
+
 def test_sales_keep_the_attributes_of_their_time(spark):
     at = lambda month: dt.datetime(2025, month, 1, 12)
     customers = spark.createDataFrame(

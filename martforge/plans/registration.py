@@ -89,11 +89,14 @@ def validate_requests(requests: DataFrame, customer_list: DataFrame,
     The first failing check wins: ``invalid_quantity``, ``missing_selection``,
     ``customer_not_found``, ``product_not_found``; otherwise ``accepted``.
     """
-    customers, products = broadcast_within_limit(
-        [customer_lookup(customer_list).select("customer_name", "customer_id"),
-         product_lookup(price_list).select("product_name", "product_id", "price")],
-        [customer_list.select("customer_name", "customer_id"),
-         price_list.select("product_name", "product_id", "price")], NAMES_LIMIT)
+    lookups = [customer_lookup(customer_list).select("customer_name", "customer_id"),
+               product_lookup(price_list).select("product_name", "product_id", "price")]
+    sized = broadcast_within_limit(
+        lookups, [customer_list.select("customer_name", "customer_id"),
+                  price_list.select("product_name", "product_id", "price")], NAMES_LIMIT)
+    # Adaptive execution would broadcast a longer list after all, up to its own limit.
+    customers, products = (lookup.hint("merge") if ready is lookup else ready
+                           for lookup, ready in zip(lookups, sized))
     resolved = (requests.join(customers, "customer_name", "left")
                 .join(products, "product_name", "left"))
     status = (F.when(F.col("quantity").isNull() | (F.col("quantity") < 1), "invalid_quantity")
@@ -122,7 +125,8 @@ def register_sales(requests: DataFrame, customer_list: DataFrame, price_list: Da
     numbered = global_row_number(accepted.select("request_id"), [F.col("request_id").asc()],
                                  "sale_id", start=base + 1)
     ok = F.col("status") == STATUS_ACCEPTED
-    out = checked.join(numbered, "request_id", "left")
+    # Both sides grow with the requests, so neither passes through the driver.
+    out = checked.join(numbered.hint("merge"), "request_id", "left")
     return out.select(
         "request_id", "status", "sale_id",
         F.when(ok, F.col("customer_id")).alias("customer_id"),

@@ -29,7 +29,7 @@ def register_batch(store: TableStore, batch: DataFrame, batch_id: int, customer_
     fresh = batch.dropDuplicates(["request_id"])
     known_max = base_max_sale_id
     if previous is not None:
-        fresh = fresh.join(previous.select("request_id"), "request_id", "left_anti")
+        fresh = fresh.join(previous.select("request_id").hint("merge"), "request_id", "left_anti")
         assigned = previous.agg(F.max("sale_id")).first()[0]
         known_max = max(known_max, assigned or 0)
     registered = registration.register_sales(fresh, customer_list, price_list, base=known_max)

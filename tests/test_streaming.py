@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from martforge.plans import registration
 from martforge.sinks.store import TableStore
 from martforge.streaming.registration import REGISTRATIONS, SALES, register_batch
 from martforge.streaming.totals import SUMS, add_totals_batch, daily_totals
@@ -32,6 +33,17 @@ def test_replayed_registration_batch_changes_nothing(spark, small_dir):
     assert len({r.request_id for r in sales_after}) == len(sales_after)
 
 
+def test_lists_over_the_limit_are_not_broadcast(spark, small_dir, monkeypatch):
+    requests, customers, prices = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in (
+        "sale_requests", "customer_list", "price_list"))
+    monkeypatch.setattr(registration, "NAMES_LIMIT", 0)
+    checked = registration.validate_requests(requests, customers, prices)
+    assert len(checked.collect()) == requests.count()
+    # The plan as it ran, with what adaptive execution made of it.
+    plan = checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_daily_totals_count_records_once_and_survive_replays(spark):
     # Sales made up for the test: a repeat in a later batch, one without a date or a price.
     first = [(1, 1, 1, 2, 1.5, "2024-03-01 10:00:00"), (2, 1, 1, 1, 2.0, "2024-03-02 10:00:00"),

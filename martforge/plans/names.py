@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martforge.session import materialize
+
 MOST_EDITS = 2
 
 
@@ -66,17 +68,26 @@ def closest_names(wanted: DataFrame, listed: DataFrame) -> DataFrame:
     order, as listed) and ``candidates`` (entries at that distance). Without an entry
     at most two edits away these are null, null and 0. Null names stay without one.
     """
-    entries = (listed.where("name IS NOT NULL").groupBy(comparable_name("name").alias("listed"))
-               .agg(F.min("name").alias("first"), F.countDistinct("name").alias("entries")))
+    entries = materialize(
+        listed.where("name IS NOT NULL").groupBy(comparable_name("name").alias("listed"))
+        .agg(F.min("name").alias("first"), F.countDistinct("name").alias("entries")), "listed-names")
     asked = wanted.select("name", comparable_name("name").alias("asked"))
     names = asked.where("asked IS NOT NULL").select(F.col("asked").alias("name")).distinct()
-    pairs = (_name_segments(names).join(_list_segments(entries), ["length", "number", "segment"])
+    # An entry equal in comparable form is the closest one. Only names without one are
+    # compared with others.
+    looked_up = materialize(names.join(entries, F.col("name") == F.col("listed"), "left"),
+                            "asked-names")
+    equal = looked_up.where("listed IS NOT NULL").select(
+        "name", F.lit(0).alias("distance"), F.col("first").alias("suggestion"),
+        F.col("entries").alias("candidates"))
+    others = looked_up.where("listed IS NULL").select("name")
+    pairs = (_name_segments(others).join(_list_segments(entries), ["length", "number", "segment"])
              .select("name", "listed").distinct()
              .withColumn("distance", F.levenshtein("name", "listed", MOST_EDITS))
              .where("distance >= 0"))
-    best = (pairs.join(entries, "listed").groupBy("name", "distance")
-            .agg(F.min("first").alias("suggestion"), F.sum("entries").alias("candidates"))
-            .groupBy(F.col("name").alias("asked"))
+    near = (pairs.join(entries, "listed").groupBy("name", "distance")
+            .agg(F.min("first").alias("suggestion"), F.sum("entries").alias("candidates")))
+    best = (equal.unionByName(near).groupBy(F.col("name").alias("asked"))
             .agg(F.min_by(F.struct("distance", "suggestion", "candidates"), "distance").alias("best")))
     return asked.join(best, "asked", "left").select(
         "name", F.col("best.suggestion").alias("suggestion"),

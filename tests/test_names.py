@@ -40,3 +40,18 @@ def test_suggestions_equal_brute_force(spark):
         best = min([d for d in near if d <= 2], default=None)
         expected = (None, None, 0) if best is None else (min(near[best]), best, len(near[best]))
         assert found == expected, name
+
+
+def test_names_with_an_equal_entry_are_not_compared_with_others(spark, monkeypatch):
+    compared, segments = [], names._name_segments
+
+    def recorded(table):
+        compared.extend(r.name for r in table.collect())
+        return segments(table)
+
+    monkeypatch.setattr(names, "_name_segments", recorded)
+    frame = lambda values: spark.createDataFrame([(v,) for v in values], "name string")
+    got = names.closest_names(frame(["ana ", "ANNA", "Bob"]), frame(["Ana", "Anna", "anna", "Rob"]))
+    assert {r.name: (r.suggestion, r.distance, r.candidates) for r in got.collect()} == {
+        "ana ": ("Ana", 0, 1), "ANNA": ("Anna", 0, 2), "Bob": ("Rob", 1, 1)}
+    assert compared == ["bob"]

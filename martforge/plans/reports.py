@@ -13,10 +13,14 @@ from pyspark.sql import types as T
 
 from martforge.functions import (capitalize, content_hash, parse_birth_date, parse_instant,
                                  wall_clock_text)
-from martforge.operators.joins import broadcast_within_limit
+from martforge.operators.joins import hot_key_join
 from martforge.operators.topk import top_k_per_group
+from martforge.plans.gold import sized_dimensions
 from martforge.schemas import CUSTOMER_FIELDS, CUSTOMER_RECORD, PRODUCT_FIELDS, PRODUCT_RECORD
 
+# Columns with the earlier attributes of a sale's customer and product.
+HISTORIES = ("customer_history", "product_history")
+
 
 def sales_by_category_month(gold_sales: DataFrame) -> DataFrame:
     """Monthly units and revenue per category (Berlin-local month of the sale)."""
@@ -184,43 +188,60 @@ def price_drift(sale_records: DataFrame, price_list: DataFrame) -> DataFrame:
 
 
 def _history(pulls: DataFrame, key: str, fields: list[str], values: dict[str, Column],
-             record: T.StructType) -> DataFrame:
-    """Per ``key``, its versions in order of pull time: one row, however many sales.
+             record: T.StructType, name: str) -> DataFrame:
+    """Per ``key``, the changes of its ``values`` in order of pull time: one row, however many sales.
 
     Of several records in one pull the one with the largest fingerprint counts.
     """
     hashed = pulls.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("__id"), wall_clock_text(F.col("pulled_at")).alias("since"),
+        key, wall_clock_text(F.col("pulled_at")).alias("since"),
         content_hash(pulls, fields, declared=record).alias("hash"),
         F.struct(*[v.alias(n) for n, v in values.items()]).alias("values"))
-    picked = hashed.groupBy("__id", "since").agg(F.max_by("values", "hash").alias("values"))
-    return picked.groupBy("__id").agg(F.sort_array(F.collect_list(F.struct("since", "values")))
-                                      .alias("__versions"))
+    picked = hashed.groupBy(key, "since").agg(F.max_by("values", "hash").alias("values"))
+    versions = picked.groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("since", "values"))).alias("versions"))
+    return versions.select(key, F.filter("versions", lambda v, i: ~v["values"].eqNullSafe(
+        F.get("versions", i - 1)["values"])).alias(name))
+
+
+def customer_history(customer_pulls: DataFrame) -> DataFrame:
+    """Per customer, the regions it had and since when."""
+    return _history(customer_pulls, "customer_id", CUSTOMER_FIELDS,
+                    {"region": capitalize(F.col("region"))}, CUSTOMER_RECORD, HISTORIES[0])
+
+
+def product_history(product_pulls: DataFrame) -> DataFrame:
+    """Per product, the categories, brands and model years it had and since when."""
+    return _history(product_pulls, "product_id", PRODUCT_FIELDS,
+                    {"category": capitalize(F.col("category")), "brand": F.col("brand"),
+                     "model_year": F.col("model_year")}, PRODUCT_RECORD, HISTORIES[1])
 
 
 def sales_at_time_of_sale(gold_sales: DataFrame, customer_pulls: DataFrame,
                           product_pulls: DataFrame) -> DataFrame:
+    """The rows of a stored sales mart as ``attributes_at_sale`` shows them."""
+    (customers, products), hot = sized_dimensions(
+        gold_sales, {"customer_id": customer_history(customer_pulls),
+                     "product_id": product_history(product_pulls)}, [customer_pulls, product_pulls])
+    with_customers = hot_key_join(gold_sales, customers, "customer_id", hot[0] or [])
+    return attributes_at_sale(hot_key_join(with_customers, products, "product_id", hot[1] or []))
+
+
+def attributes_at_sale(sales: DataFrame) -> DataFrame:
     """Sales with region, category, brand and model year as they stood at the sale.
 
-    The latest record pulled by the sale's wall-clock time counts; before the
+    ``sales`` are rows of the sales mart with the ``HISTORIES`` of their customer and
+    product. The latest record pulled by the sale's wall-clock time counts; before the
     first pull the first one does, and for a sale without a date the last.
     ``restated`` marks rows that differ from the mart's current attributes.
     """
-    customers = _history(customer_pulls, "customer_id", CUSTOMER_FIELDS,
-                         {"region": capitalize(F.col("region"))}, CUSTOMER_RECORD)
-    products = _history(product_pulls, "product_id", PRODUCT_FIELDS,
-                        {"category": capitalize(F.col("category")), "brand": F.col("brand"),
-                         "model_year": F.col("model_year")}, PRODUCT_RECORD)
-    customers, products = broadcast_within_limit([customers, products],
-                                                 [customer_pulls, product_pulls])
-    versions = F.col("__versions")
-    known = F.filter(versions, lambda v: F.col("sale_date").isNull()
-                     | (v["since"] <= F.col("sale_date")))
-    then = F.coalesce(F.try_element_at(known, F.lit(-1)), F.try_element_at(versions, F.lit(1)))
-    with_region = (gold_sales.join(customers, F.col("customer_id") == F.col("__id"))
-                   .withColumn("__c", then["values"]).drop("__id", "__versions"))
-    both = (with_region.join(products, F.col("product_id") == F.col("__id"))
-            .withColumn("__p", then["values"]))
+    def then(history: str) -> Column:
+        known = F.filter(history, lambda v: F.col("sale_date").isNull()
+                         | (v["since"] <= F.col("sale_date")))
+        return F.coalesce(F.try_element_at(known, F.lit(-1)),
+                          F.try_element_at(F.col(history), F.lit(1)))["values"]
+
+    both = sales.withColumns({"__c": then(HISTORIES[0]), "__p": then(HISTORIES[1])})
     at_sale = {"region": F.col("__c.region"), "category": F.col("__p.category"),
                "brand": F.col("__p.brand"), "model_year": F.col("__p.model_year")}
     same = F.lit(True)

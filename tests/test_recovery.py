@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martforge import jobs
 from martforge.functions.casts import strict_double, strict_long
 from martforge.functions.dates import parse_instant
+from martforge.operators import joins
 from martforge.plans import analytics, bronze, gold, marts, reports, silver
 from martforge.plans.lake import Lake
 from martforge.plans.refresh import Refresh, next_run_id
@@ -241,7 +242,9 @@ def test_repeated_refresh_writes_no_further_copy_of_the_sales(spark, small_dir):
     assert_same_rows(store.read("silver/sales").select(*expected.columns).collect(), expected.collect())
 
 
-def test_sales_keep_the_attributes_of_their_time(spark):
+@pytest.mark.parametrize("limit", [joins.DEFAULT_BROADCAST_LIMIT, 0])
+def test_sales_keep_the_attributes_of_their_time(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "DEFAULT_BROADCAST_LIMIT", limit)
     at = lambda month: dt.datetime(2025, month, 1, 12)
     customers = spark.createDataFrame(
         [(1, at(1), 1, "north"), (2, at(3), 1, "SOUTH"), (3, at(5), 1, "south")],
@@ -259,8 +262,17 @@ def test_sales_keep_the_attributes_of_their_time(spark):
          ("2024-12-31 00:00:00", "2025-03-01 13:00:00", "2025-03-01 12:59:59", "2025-06-01 00:00:00", None)],
         "hash_key string, customer_id bigint, product_id bigint, sale_date string, amount double, "
         "region string, category string, brand string, model_year bigint")
-    got = {r.hash_key[:19]: (r.region, r.brand, r.restated) for r in
-           reports.sales_at_time_of_sale(mart, customers, products).collect()}
+    sales = reports.sales_at_time_of_sale(mart, customers, products)
+    # Also where the tables are too large to broadcast, a customer with most sales is.
+    assert "BroadcastHashJoin" in sales._jdf.queryExecution().sparkPlan().toString()
+    got = {r.hash_key[:19]: (r.region, r.brand, r.restated) for r in sales.collect()}
     assert got == {"2024-12-31 00:00:00": ("North", "A", True), "2025-03-01 13:00:00": ("South", "A", True),
                    "2025-03-01 12:59:59": ("North", "A", True),
                    "2025-06-01 00:00:00": ("South", "B", False), "none": ("South", "B", False)}
+    # The same sales, from their records.
+    records = mart.select(F.lit(1).alias("sale_id"), "customer_id", "product_id",
+                          F.lit(1).alias("quantity"), F.lit(1.0).alias("price"), "sale_date")
+    lake = Lake(spark, customer_pulls=customers, product_pulls=products, sale_records=records)
+    anew = reports.attributes_at_sale(lake.widened_sales(
+        reports.customer_history(customers), reports.product_history(products)))
+    assert {r.sale_date or "none": (r.region, r.brand, r.restated) for r in anew.collect()} == got

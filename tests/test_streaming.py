@@ -33,12 +33,16 @@ def test_replayed_registration_batch_changes_nothing(spark, small_dir):
     assert len({r.request_id for r in sales_after}) == len(sales_after)
 
 
-def test_lists_over_the_limit_are_not_broadcast(spark, small_dir, monkeypatch):
-    requests, customers, prices = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in (
-        "sale_requests", "customer_list", "price_list"))
+def test_lists_over_the_limit_are_not_broadcast(spark, monkeypatch):
+    # Names made up for the test.
+    requests = spark.createDataFrame([(1, "Ana", "Saw", 2), (2, "Bob", "Saw", 1), (3, None, "Saw", 1)],
+                                     "request_id bigint, customer_name string, product_name string, quantity bigint")
+    customers = spark.createDataFrame([(5, "Ana")], "customer_id bigint, customer_name string")
+    prices = spark.createDataFrame([(7, "Saw", 9.5)], "product_id bigint, product_name string, price double")
     monkeypatch.setattr(registration, "NAMES_LIMIT", 0)
     checked = registration.validate_requests(requests, customers, prices)
-    assert len(checked.collect()) == requests.count()
+    assert {r.request_id: r.status for r in checked.collect()} == {
+        1: "accepted", 2: "customer_not_found", 3: "missing_selection"}
     # The plan as it ran, with what adaptive execution made of it.
     plan = checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import collections
 import random
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martforge import jobs
+from martforge.operators import joins
 from martforge.operators.components import connected_components
-from martforge.operators.merge import merge_by_hash, merge_by_key
+from martforge.operators.merge import collapse_by, merge_by_hash, merge_by_key
 from martforge.operators.sequence import global_row_number
 from martforge.operators.sketches import frequent_items, heavy_hitters
 from martforge.plans import analytics
@@ -257,3 +259,31 @@ def test_sold_and_unsold_partition_the_catalogue(spark, odd_dir):
     for row in products.collect():
         sold = row.product_id is not None and row.product_id in sold_ids
         assert sold != (row.hash_key in unsold), row
+
+
+def test_collapse_by_equals_distinct(spark):
+    rows = [(1, 2.0, "a"), (1, 2.0, "a"), (1, 0.0, None), (1, -0.0, None), (None, None, "b"),
+            (None, None, "b"), (2, float("nan"), "c"), (2, float("nan"), "c")]
+    table = spark.createDataFrame(rows, "key bigint, price double, note string")
+    assert_same_rows(collapse_by(table, "key").collect(), table.distinct().collect())
+    assert {str(r.price) for r in collapse_by(table, "key").collect()} == {"2.0", "0.0", "None", "nan"}
+
+
+def shuffle_all_joins(monkeypatch):
+    """No table counts as small, and no customer or product as frequent."""
+    original = joins.broadcast_within_limit
+    for module in ("lake", "gold"):
+        monkeypatch.setattr(f"martforge.plans.{module}.broadcast_within_limit",
+                            lambda tables, bounds=None, limit=None: original(tables, bounds, 0))
+    monkeypatch.setattr("martforge.plans.gold.hot_keys", lambda *_: [])
+
+
+def moves_of(df, column):
+    """The keys of the shuffles in a plan whose keys include ``column``."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [keys for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan) if f"{column}#" in keys]
+
+
+def test_sales_meet_their_customers_in_one_move(spark, small_dir, monkeypatch):
+    shuffle_all_joins(monkeypatch)
+    assert moves_of(Lake(spark, small_dir).gold_sales, "sale_id") == []
\ No newline at end of file

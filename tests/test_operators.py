@@ -286,4 +286,10 @@ def moves_of(df, column):
 
 def test_sales_meet_their_customers_in_one_move(spark, small_dir, monkeypatch):
     shuffle_all_joins(monkeypatch)
-    assert moves_of(Lake(spark, small_dir).gold_sales, "sale_id") == []
\ No newline at end of file
+    assert moves_of(Lake(spark, small_dir).gold_sales, "sale_id") == []
+
+def test_lineage_moves_fingerprints_alone(spark, small_dir, monkeypatch):
+    shuffle_all_joins(monkeypatch)
+    plan = jobs.gold_sales_lineage(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "md5(cast(concat(sales:" in plan.split("Exchange")[0]
+    assert "concat(sales:" not in plan.split("Exchange", 1)[1]

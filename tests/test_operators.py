@@ -293,3 +293,10 @@ def test_lineage_moves_fingerprints_alone(spark, small_dir, monkeypatch):
     plan = jobs.gold_sales_lineage(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "md5(cast(concat(sales:" in plan.split("Exchange")[0]
     assert "concat(sales:" not in plan.split("Exchange", 1)[1]
+
+
+def test_segments_pass_over_the_sales_once(spark, small_dir):
+    segments = jobs.customer_segments(spark, small_dir)
+    assert not any("sale_records" in path for path in segments.inputFiles())
+    assert segments.count() == Lake(spark, small_dir).gold_sales.where(
+        "sale_date IS NOT NULL").select("customer_id").distinct().count()

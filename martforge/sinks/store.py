@@ -44,6 +44,7 @@ from martforge.operators.merge import (
     LOAD,
     merge_by_hash,
     merge_by_key,
+    unseen_records,
 )
 from martforge.session import PARQUET
 
@@ -199,13 +200,17 @@ class TableStore:
     def _delta_path(self, name: str, number: int) -> str:
         return f"{self.table_path(name)}/{_DELTA}{number:0{_DIGITS}d}"
 
-    def append_unseen(self, name: str, batch: DataFrame, key: str = HASH) -> int:
+    def append_unseen(self, name: str, batch: DataFrame, key: str = HASH,
+                      fingerprinted: bool = False) -> int:
         """Add the batch rows whose ``key`` the fact table lacks; returns their count.
 
         The batch must hold one row per key. Only the key column of the
-        existing table is read.
+        existing table is read. ``fingerprinted`` says that the keys are the MD5
+        fingerprints of records, which then move packed.
         """
         existing = self.read(name)
+        if fingerprinted:
+            return self.append_new(name, unseen_records(batch, existing))
         return self.append_new(name, batch if existing is None else batch.join(
             existing.select(key), key, "left_anti"))
 

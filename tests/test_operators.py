@@ -300,3 +300,18 @@ def test_segments_pass_over_the_sales_once(spark, small_dir):
     assert not any("sale_records" in path for path in segments.inputFiles())
     assert segments.count() == Lake(spark, small_dir).gold_sales.where(
         "sale_date IS NOT NULL").select("customer_id").distinct().count()
+
+
+def test_unseen_records_are_found_by_packed_fingerprints(spark, small_dir, monkeypatch):
+    from martforge.session import scratch_dir
+    from martforge.sinks.store import TableStore
+
+    store = TableStore(spark, scratch_dir(spark, "unseen"))
+    sales = Lake(spark, small_dir).bronze_sales
+    assert store.append_unseen("sales", sales.where("sale_id % 2 = 0")) > 0
+    added = []
+    monkeypatch.setattr(store, "append_new", lambda name, fresh: added.append(fresh))
+    store.append_unseen("sales", sales, fingerprinted=True)
+    assert_same_rows(added[0].collect(), sales.where("sale_id % 2 <> 0").collect())
+    plan = added[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert "unhex(hash_key" in plan.split("Join LeftAnti", 1)[1]
